@@ -369,3 +369,29 @@ SELECT per.race_id, ra.year AS race_year, winner_id, winner_ms,
 FROM per LEFT JOIN races ra ON per.race_id = ra.raceId
 WHERE n1 = 1
 """
+
+
+def approx_distinct_drivers_per_season(results: DataFrame, races: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated number of distinct drivers entered per season.
+
+    Each season keeps a mergeable HyperLogLog sketch (combined map-side, one
+    small sketch per task and season). With ``lg_config_k=14`` the relative
+    standard error is about 0.8%, and small seasons are counted exactly because
+    the sketch stores individual hashes until it grows past a few hundred.
+    """
+    e = results.select("race_id", "driver_id").join(races.select("race_id", "race_year"), "race_id")
+    return e.groupBy("race_year").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("driver_id", lg_config_k)).cast("double").alias("drivers_estimate")
+    )
+
+
+def run_approx_distinct_drivers_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    results, races = _feeds(spark, tables_dir, "results", "races")
+    return approx_distinct_drivers_per_season(results, races)
+
+
+# Exact figures the estimate is judged against.
+EXACT_DISTINCT_DRIVERS_PER_SEASON_SQL = """
+SELECT ra.year AS race_year, CAST(count(DISTINCT r.driverId) AS DOUBLE) AS drivers_estimate
+FROM results r JOIN races ra ON r.raceId = ra.raceId GROUP BY ra.year
+"""
