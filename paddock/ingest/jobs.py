@@ -20,6 +20,7 @@ from paddock.plans.rescoring import calculated_race_results
 from paddock.plans.standings import constructor_standings, driver_standings
 from paddock.session import load_time
 from paddock.sinks.catalog import sink_publish_database
+from paddock.sinks.files import cluster_for_write
 from paddock.sources.feeds import FEED_ORDER, FEEDS, Feed
 from paddock.sources.files import (
     scan_csv_glob,
@@ -57,7 +58,7 @@ def write_processed(df: DataFrame, path: str, partition_by: str | None) -> int:
     """
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer_df = observed.hint("rebalance", partition_by) if partition_by else observed
+    writer_df = cluster_for_write(observed, partition_by) if partition_by else observed
     writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.sinks.files import cluster_for_write
+
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _overwrite_lock = threading.Lock()
 
@@ -26,7 +28,7 @@ def sink_table_as_select(df: DataFrame, table: str, mode: str = "error") -> None
 
 def sink_table_partitioned(df: DataFrame, table: str, by: str) -> None:
     """Create a managed Parquet table partitioned by ``by``."""
-    df.hint("rebalance", by).write.format("parquet").partitionBy(by).saveAsTable(table)
+    cluster_for_write(df, by).write.format("parquet").partitionBy(by).saveAsTable(table)
 
 
 def partition_last(df: DataFrame, partition_col: str) -> DataFrame:

@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def cluster_for_write(df: DataFrame, by: str) -> DataFrame:
+    """Group rows by a partition column before a partitioned write.
+
+    A rebalance (rather than a plain repartition) lets adaptive execution size
+    the write tasks from the measured data, split a partition value that holds a
+    large share of the rows over several tasks, and merge tiny ones, so each
+    partition directory gets few, reasonably sized files.
+    """
+    return df.hint("rebalance", by)
+
+
 def sink_parquet(df: DataFrame, path: str) -> None:
     """Replace a Parquet dataset with ``df``."""
     df.write.mode("overwrite").parquet(path)
@@ -24,7 +35,7 @@ def sink_parquet_partitioned(df: DataFrame, path: str, by: str, dynamic: bool =
     """
     mode = "dynamic" if dynamic else "static"
     (
-        df.hint("rebalance", by)
+        cluster_for_write(df, by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(by)
