@@ -69,10 +69,11 @@ def lap_gaps_to_leader(lap_times: DataFrame) -> DataFrame:
     """Elapsed race time per car after each lap and its gap to the least elapsed
     time among cars with a row for that lap.
 
-    Two windows: a running sum per car (clustered by race and driver) and a
-    minimum per (race, lap), whose groups hold one row per car.
+    Rows are clustered once by car: the de-duplication by lap and the running
+    sum per car both run inside that clustering. The leader's time comes from a
+    second window per (race, lap), whose groups hold one row per car.
     """
-    laps = distinct_laps(lap_times.select(*LAP_KEY, "milliseconds"))
+    laps = distinct_laps(lap_times.select(*LAP_KEY, "milliseconds").repartition(*CAR))
     running = Window.partitionBy(*CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     elapsed = laps.withColumn("elapsed_ms", F.sum(F.col("milliseconds").cast("bigint")).over(running))
     leader = Window.partitionBy("race_id", "lap")
@@ -90,16 +91,17 @@ def stint_summary(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
 
     Laps and stops are merged into one event list per car, a stop on lap s
     sorting after lap s; the running count of stops before a lap row is its
-    stint number minus one. One shuffle by (race, driver) serves the window and
-    the per-stint aggregate.
+    stint number minus one. The events are clustered once by (race, driver):
+    de-duplication (by lap for laps, by stop number for stops), the window and
+    the per-stint aggregate all run inside that single shuffle.
     """
-    laps = distinct_laps(lap_times.select(*LAP_KEY, "milliseconds")).select(
-        *CAR, "lap", "milliseconds", F.lit(0).alias("is_stop")
+    laps = lap_times.select(
+        *CAR, "lap", "milliseconds", F.lit(0).alias("is_stop"), F.col("lap").alias("event_key")
     )
-    stops = one_per_key(pit_stops.select(*CAR, "stop", "lap"), [*CAR, "stop"]).select(
-        *CAR, "lap", F.lit(None).cast("int").alias("milliseconds"), F.lit(1).alias("is_stop")
+    stops = pit_stops.select(
+        *CAR, "lap", F.lit(None).cast("int").alias("milliseconds"), F.lit(1).alias("is_stop"), F.col("stop").alias("event_key")
     )
-    events = laps.unionByName(stops)
+    events = one_per_key(laps.unionByName(stops).repartition(*CAR), [*CAR, "is_stop", "event_key"])
     w = Window.partitionBy(*CAR).orderBy("lap", "is_stop").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tagged = events.withColumn("stint", (F.sum("is_stop").over(w) + 1).cast("int")).where(F.col("is_stop") == 0)
     return tagged.groupBy(*CAR, "stint").agg(
