@@ -10,11 +10,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC time so load stamps and race start times do not
 # depend on the machine, adaptive execution so joins pick broadcast or sort-merge
-# from measured sizes and skewed shuffle partitions are split at run time.
+# from measured sizes and skewed shuffle partitions are split at run time. The
+# small minimum partition size only matters for small inputs: it keeps a write
+# of many small table partitions spread over all cores; large inputs are sized
+# by the advisory partition size as usual.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
 }
