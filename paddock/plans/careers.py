@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.functions.columns import lap_text_ms
 from paddock.operators.dedup import one_per_key
 from paddock.sources.feeds import processed, read_feed
 
@@ -395,3 +396,124 @@ EXACT_DISTINCT_DRIVERS_PER_SEASON_SQL = """
 SELECT ra.year AS race_year, CAST(count(DISTINCT r.driverId) AS DOUBLE) AS drivers_estimate
 FROM results r JOIN races ra ON r.raceId = ra.raceId GROUP BY ra.year
 """
+
+
+def fastest_lap_awards(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Fastest-lap awards per driver and season: entries whose fastest lap ranked
+    first in the race, with the best such lap time and the highest speed.
+
+    Lap and speed texts are parsed with built-in functions; unparseable text
+    simply drops out of the minimum and maximum.
+    """
+    e = entries(results).where(F.col("rank") == 1)
+    r = races.select("race_id", "race_year")
+    awards = e.join(r, "race_id").select(
+        "driver_id",
+        "race_year",
+        lap_text_ms("fastest_lap_time").alias("lap_ms"),
+        F.col("fastest_lap_speed").try_cast("double").alias("speed"),
+    )
+    return awards.groupBy("driver_id", "race_year").agg(
+        F.count(F.lit(1)).alias("awards"),
+        F.min("lap_ms").alias("best_lap_ms"),
+        F.max("speed").alias("top_speed"),
+    )
+
+
+def constructor_points_progression(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Points per team and race, and the running season total after each race."""
+    e = entries(results).select("race_id", "constructor_id", "points")
+    r = races.select("race_id", "race_year", F.col("date").alias("race_date"))
+    per_race = (
+        e.join(r, "race_id")
+        .groupBy("race_id", "constructor_id", "race_year", "race_date")
+        .agg(F.sum(F.col("points").cast("double")).alias("race_points"))
+    )
+    w = (
+        Window.partitionBy("constructor_id", "race_year")
+        .orderBy("race_date", "race_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return per_race.select(
+        "race_year",
+        "race_id",
+        "race_date",
+        "constructor_id",
+        "race_points",
+        F.sum("race_points").over(w).alias("cumulative_points"),
+    )
+
+
+def circuit_history(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per circuit: races held, races with a recorded winner, distinct winners,
+    and the first and last season raced there."""
+    r = races.select("race_id", "circuit_id", "race_year")
+    held = r.groupBy("circuit_id").agg(
+        F.count(F.lit(1)).alias("races_held"),
+        F.min("race_year").alias("first_season"),
+        F.max("race_year").alias("last_season"),
+    )
+    wins = entries(results).where(F.col("position") == 1).select("race_id", "driver_id").join(r, "race_id")
+    winners = wins.groupBy("circuit_id").agg(
+        F.countDistinct("race_id").alias("races_with_winner"), F.countDistinct("driver_id").alias("distinct_winners")
+    )
+    return held.join(winners, "circuit_id", "left").select(
+        "circuit_id",
+        "races_held",
+        F.coalesce("races_with_winner", F.lit(0)).alias("races_with_winner"),
+        F.coalesce("distinct_winners", F.lit(0)).alias("distinct_winners"),
+        "first_season",
+        "last_season",
+    )
+
+
+def run_fastest_lap_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    results, races = _feeds(spark, tables_dir, "results", "races")
+    return fastest_lap_awards(results, races)
+
+
+def run_constructor_points_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (results,) = _feeds(spark, tables_dir, "results")
+    return constructor_points_progression(results, _raw_races(spark, tables_dir))
+
+
+def run_circuit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    results, races = _feeds(spark, tables_dir, "results", "races")
+    return circuit_history(results, races)
+
+
+FASTEST_LAP_AWARDS_SQL = f"""
+WITH {_ENTRIES}
+SELECT e.driverId AS driver_id, ra.year AS race_year, count(*) AS awards,
+       min(CASE WHEN regexp_full_match(e.fastestLapTime, '[0-9]+:[0-9]{{2}}\\.[0-9]{{3}}') THEN
+           CAST(split_part(e.fastestLapTime, ':', 1) AS INTEGER) * 60000
+           + CAST(split_part(split_part(e.fastestLapTime, ':', 2), '.', 1) AS INTEGER) * 1000
+           + CAST(split_part(e.fastestLapTime, '.', 2) AS INTEGER) END) AS best_lap_ms,
+       max(TRY_CAST(e.fastestLapSpeed AS DOUBLE)) AS top_speed
+FROM e JOIN races ra ON e.raceId = ra.raceId
+WHERE e.rank = 1
+GROUP BY ALL
+"""
+
+CONSTRUCTOR_POINTS_PROGRESSION_SQL = f"""
+WITH {_ENTRIES},
+pr AS (
+  SELECT ra.year AS race_year, e.raceId AS race_id, ra.date AS race_date, e.constructorId AS constructor_id,
+         sum(CAST(e.points AS DOUBLE)) AS race_points
+  FROM e JOIN races ra ON e.raceId = ra.raceId GROUP BY ALL
+)
+SELECT *, sum(race_points) OVER (PARTITION BY constructor_id, race_year ORDER BY race_date, race_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points
+FROM pr
+"""
+
+CIRCUIT_HISTORY_SQL = f"""
+WITH {_ENTRIES},
+held AS (SELECT circuitId, count(*) AS races_held, min(year) AS first_season, max(year) AS last_season
+         FROM races GROUP BY circuitId),
+w AS (SELECT ra.circuitId, count(DISTINCT e.raceId) AS races_with_winner, count(DISTINCT e.driverId) AS distinct_winners
+      FROM e JOIN races ra ON e.raceId = ra.raceId WHERE e.position = 1 GROUP BY ra.circuitId)
+SELECT held.circuitId AS circuit_id, races_held, coalesce(races_with_winner, 0) AS races_with_winner,
+       coalesce(distinct_winners, 0) AS distinct_winners, first_season, last_season
+FROM held LEFT JOIN w ON held.circuitId = w.circuitId
+"""

@@ -74,3 +74,42 @@ SELECT q.qualifyId AS qualify_id, r.resultId AS result_id, q.raceId AS race_id,
        q.position AS quali_position, r.positionOrder AS finish_order, q.position - r.positionOrder AS places_gained
 FROM qualifying q JOIN (SELECT DISTINCT * FROM results) r ON q.raceId = r.raceId AND q.driverId = r.driverId
 """
+
+
+def qualifying_head_to_head(qualifying: DataFrame, races: DataFrame) -> DataFrame:
+    """Per season and team, how often each pair of teammates out-qualified the
+    other in sessions both took part in.
+
+    A driver's place in a session for a team is their best qualifying position
+    there. Places are paired on (race, team), so only drivers of the same team in
+    the same session meet; the output is one row per teammate pair.
+    """
+    q = qualifying.select("race_id", "driver_id", "constructor_id", "position").join(
+        races.select("race_id", "race_year"), "race_id"
+    )
+    places = q.groupBy("race_year", "race_id", "constructor_id", "driver_id").agg(F.min("position").alias("place"))
+    a = places.select("race_year", "race_id", "constructor_id", F.col("driver_id").alias("driver_a"), F.col("place").alias("pa"))
+    b = places.select("race_id", "constructor_id", F.col("driver_id").alias("driver_b"), F.col("place").alias("pb"))
+    pairs = a.join(b, ["race_id", "constructor_id"]).where(F.col("driver_a") < F.col("driver_b"))
+    return pairs.groupBy("race_year", "constructor_id", "driver_a", "driver_b").agg(
+        F.count(F.lit(1)).alias("sessions_together"),
+        F.count_if(F.col("pa") < F.col("pb")).alias("a_ahead"),
+        F.count_if(F.col("pb") < F.col("pa")).alias("b_ahead"),
+    )
+
+
+def run_qualifying_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qualifying_head_to_head(processed(spark, tables_dir, "qualifying"), processed(spark, tables_dir, "races"))
+
+
+QUALIFYING_HEAD_TO_HEAD_SQL = """
+WITH p AS (
+  SELECT ra.year AS race_year, q.raceId AS race_id, q.constructorId AS constructor_id, q.driverId AS driver_id,
+         min(q.position) AS place
+  FROM qualifying q JOIN races ra ON q.raceId = ra.raceId GROUP BY ALL
+)
+SELECT a.race_year, a.constructor_id, a.driver_id AS driver_a, b.driver_id AS driver_b, count(*) AS sessions_together,
+       count(*) FILTER (WHERE a.place < b.place) AS a_ahead, count(*) FILTER (WHERE b.place < a.place) AS b_ahead
+FROM p a JOIN p b ON a.race_id = b.race_id AND a.constructor_id = b.constructor_id AND a.driver_id < b.driver_id
+GROUP BY ALL
+"""

@@ -26,6 +26,10 @@ CASES = [
     (pits.run_team_pit_stop_stats, pits.TEAM_PIT_STOP_STATS_SQL),
     (qualifying.run_qualifying_gaps, qualifying.QUALIFYING_GAPS_SQL),
     (qualifying.run_qualifying_vs_result, qualifying.QUALIFYING_VS_RESULT_SQL),
+    (careers.run_fastest_lap_awards, careers.FASTEST_LAP_AWARDS_SQL),
+    (careers.run_constructor_points_progression, careers.CONSTRUCTOR_POINTS_PROGRESSION_SQL),
+    (careers.run_circuit_history, careers.CIRCUIT_HISTORY_SQL),
+    (qualifying.run_qualifying_head_to_head, qualifying.QUALIFYING_HEAD_TO_HEAD_SQL),
     (quality.run_feed_orphan_report, quality.FEED_ORPHAN_REPORT_SQL),
     (quality.run_duplicate_lines_report, quality.DUPLICATE_LINES_REPORT_SQL),
     (quality.run_quarantine_results, quality.QUARANTINE_RESULTS_SQL),
