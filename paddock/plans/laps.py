@@ -10,7 +10,9 @@ holds about a tenth of it, so no plan here clusters rows by race alone:
   row per task and key), joined back on (race, milliseconds) so the lap rows are
   never shuffled by race id alone.
 
-Rows repeated with the same (race, driver, lap) are copies and count once.
+Rows repeated with the same (race, driver, lap) are copies and count once. The
+copies are collapsed by an aggregate that combines map-side, so even a lap
+delivered millions of times reaches the shuffle as one row per task.
 """
 
 from __future__ import annotations
@@ -41,13 +43,11 @@ def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:
 def lap_time_stats(lap_times: DataFrame) -> DataFrame:
     """Laps timed, best, mean, exact median and total time per car and race.
 
-    Rows are clustered once by (race, driver); de-duplication by lap and the
-    per-car aggregate then both run inside that clustering without another
-    shuffle. The median is exact (``percentile`` interpolates, so an even count
+    Copies are collapsed map-side first; the per-car aggregate then sees one row
+    per lap. The median is exact (``percentile`` interpolates, so an even count
     gives the mean of the two middle laps).
     """
-    laps = lap_times.select(*LAP_KEY, "milliseconds").repartition(*CAR)
-    d = one_per_key(laps, LAP_KEY)
+    d = distinct_laps(lap_times.select(*LAP_KEY, "milliseconds"))
     return d.groupBy(*CAR).agg(
         F.count(F.lit(1)).alias("laps"),
         F.min("milliseconds").alias("best_ms"),
@@ -69,11 +69,11 @@ def lap_gaps_to_leader(lap_times: DataFrame) -> DataFrame:
     """Elapsed race time per car after each lap and its gap to the least elapsed
     time among cars with a row for that lap.
 
-    Rows are clustered once by car: the de-duplication by lap and the running
-    sum per car both run inside that clustering. The leader's time comes from a
-    second window per (race, lap), whose groups hold one row per car.
+    Copies are collapsed map-side; the running sum is a window per car and the
+    leader's time a second window per (race, lap), whose groups hold one row per
+    car.
     """
-    laps = distinct_laps(lap_times.select(*LAP_KEY, "milliseconds").repartition(*CAR))
+    laps = distinct_laps(lap_times.select(*LAP_KEY, "milliseconds"))
     running = Window.partitionBy(*CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     elapsed = laps.withColumn("elapsed_ms", F.sum(F.col("milliseconds").cast("bigint")).over(running))
     leader = Window.partitionBy("race_id", "lap")
@@ -91,9 +91,9 @@ def stint_summary(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
 
     Laps and stops are merged into one event list per car, a stop on lap s
     sorting after lap s; the running count of stops before a lap row is its
-    stint number minus one. The events are clustered once by (race, driver):
-    de-duplication (by lap for laps, by stop number for stops), the window and
-    the per-stint aggregate all run inside that single shuffle.
+    stint number minus one. Copies (same lap, or same stop number) are collapsed
+    map-side; the window and the per-stint aggregate then share one clustering by
+    (race, driver).
     """
     laps = lap_times.select(
         *CAR, "lap", "milliseconds", F.lit(0).alias("is_stop"), F.col("lap").alias("event_key")
@@ -101,7 +101,7 @@ def stint_summary(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     stops = pit_stops.select(
         *CAR, "lap", F.lit(None).cast("int").alias("milliseconds"), F.lit(1).alias("is_stop"), F.col("stop").alias("event_key")
     )
-    events = one_per_key(laps.unionByName(stops).repartition(*CAR), [*CAR, "is_stop", "event_key"])
+    events = one_per_key(laps.unionByName(stops), [*CAR, "is_stop", "event_key"])
     w = Window.partitionBy(*CAR).orderBy("lap", "is_stop").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tagged = events.withColumn("stint", (F.sum("is_stop").over(w) + 1).cast("int")).where(F.col("is_stop") == 0)
     return tagged.groupBy(*CAR, "stint").agg(

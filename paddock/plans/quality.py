@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.session import run_dir, shared_dir
@@ -75,11 +75,11 @@ def duplicate_lines(feed: DataFrame, key: list[str]) -> DataFrame:
     """Total, distinct and repeated rows of a feed, and keys held by several
     distinct rows.
 
-    Rows are clustered once by the key: identical rows share the key, so counting
-    copies per distinct row and distinct rows per key both run inside that single
-    shuffle; the last step folds one row per key into the totals.
+    Copies are counted per distinct row by an aggregate that combines map-side,
+    so a row delivered many times reaches the shuffle once per task; distinct
+    rows are then counted per key, and one row per key is folded into the totals.
     """
-    copies = feed.repartition(*key).groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = copies.groupBy(*key).agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions")
     )
@@ -110,29 +110,32 @@ def validate_results(results: DataFrame, races: DataFrame, drivers: DataFrame, c
     """Every results line with the first check it fails (``reason``) or NULL.
 
     Checks in order: unknown_race, unknown_driver, unknown_constructor,
-    repeated_line (a copy of an identical line; one copy passes). The
-    dimensions have unique ids, so the left joins never multiply lines.
+    repeated_line (a copy of an identical line; one copy passes). Identical
+    lines are first counted by an aggregate that combines map-side, so a line
+    delivered many times never gathers in one task before the checks; each
+    distinct line is then checked once against the dimensions (unique ids, so
+    the left joins never multiply lines) and expanded back to its copies.
     """
+    cols = results.columns
+    lines = results.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     known_race = races.select(F.col("raceId"), F.lit(True).alias("_race_ok")).dropDuplicates(["raceId"])
     known_driver = drivers.select(F.col("driverId"), F.lit(True).alias("_driver_ok")).dropDuplicates(["driverId"])
     known_team = constructors.select(F.col("constructorId"), F.lit(True).alias("_team_ok")).dropDuplicates(
         ["constructorId"]
     )
-    cols = results.columns
     flagged = (
-        results.join(known_race, "raceId", "left")
+        lines.join(known_race, "raceId", "left")
         .join(known_driver, "driverId", "left")
         .join(known_team, "constructorId", "left")
     )
-    copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
-    flagged = flagged.withColumn("_copy", copy_no)
+    copies = flagged.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     reason = (
         F.when(F.col("_race_ok").isNull(), "unknown_race")
         .when(F.col("_driver_ok").isNull(), "unknown_driver")
         .when(F.col("_team_ok").isNull(), "unknown_constructor")
         .when(F.col("_copy") > 1, "repeated_line")
     )
-    return flagged.select(*cols, reason.alias("reason"))
+    return copies.select(*cols, reason.alias("reason"))
 
 
 def quarantine_results(
