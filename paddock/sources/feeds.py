@@ -12,7 +12,7 @@ every feed.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,11 +146,14 @@ class Feed:
 
     name: str
     raw_schema: StructType | str
-    layout: str  # csv_positional | csv_header | json_lines | json_multiline
-    columns: tuple  # (processed name, function DataFrame -> Column)
+    # How the raw files are laid out: csv_positional, csv_header,
+    # csv_positional_glob, json_lines or json_multiline.
+    layout: str
+    # (processed name, function from the raw DataFrame to the column), in order.
+    columns: tuple
     partition_by: str | None = None
+    # Usual location of the raw files under a raw root (a path or a glob).
     file_hint: str = ""
-    options: dict = field(default_factory=dict)
 
     @property
     def output_columns(self) -> list[str]:
