@@ -62,11 +62,11 @@ def top_seasons(scored: DataFrame, entity, k: int, min_races: int) -> DataFrame:
     """Season figures, over all seasons, of the entities ranked in the top ``k``
     (ties admitted). The threshold is not applied again per season."""
     key, _, rank_name = entity
-    members = top_k_with_ties(_top_ranked(scored, entity, min_races), rank_name, k)
+    members = top_k_with_ties(ranked_for_cut(scored, entity, min_races), rank_name, k)
     return seasons(semi_join(scored, members, key), entity)
 
 
-def _top_ranked(scored: DataFrame, entity, min_races: int) -> DataFrame:
+def ranked_for_cut(scored: DataFrame, entity, min_races: int) -> DataFrame:
     """Ranked table for a top-k cut: an ordinary rank window is enough here,
     because the filter on the rank lets Spark keep only the best rows of each
     partition before the single-partition exchange."""
