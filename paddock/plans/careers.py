@@ -391,7 +391,7 @@ def run_approx_distinct_drivers_per_season(spark: SparkSession, tables_dir: str)
     return approx_distinct_drivers_per_season(results, races)
 
 
-# Exact figures the estimate is judged against.
+# Exact figures the estimate is compared with in the tests.
 EXACT_DISTINCT_DRIVERS_PER_SEASON_SQL = """
 SELECT ra.year AS race_year, CAST(count(DISTINCT r.driverId) AS DOUBLE) AS drivers_estimate
 FROM results r JOIN races ra ON r.raceId = ra.raceId GROUP BY ra.year
