@@ -117,8 +117,8 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
     """Per season and team, how often each teammate pair finished ahead of the other.
 
     A driver's place in a race for a team is their best ``position_order`` there.
-    Places are joined on (race, team): the output is one row per pair, so only the
-    drivers of one car team in one race are paired, never a whole season.
+    Places are joined on (race, team), so only drivers of the same team in the
+    same race are paired (a handful of cars), never a whole season's roster.
     """
     e = entries(results).select("race_id", "driver_id", "constructor_id", "position_order")
     r = races.select("race_id", "race_year")
