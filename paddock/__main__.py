@@ -61,6 +61,7 @@ JOBS = {
     "winner_margins": careers.run_winner_margins,
     "fastest_lap_awards": careers.run_fastest_lap_awards,
     "circuit_history": careers.run_circuit_history,
+    "driver_team_moves": careers.run_driver_team_moves,
     "approx_distinct_drivers_per_season": careers.run_approx_distinct_drivers_per_season,
     "fastest_lap_per_race": laps.run_fastest_lap_per_race,
     "lap_time_stats": laps.run_lap_time_stats,
@@ -71,6 +72,7 @@ JOBS = {
     "approx_lap_time_quantiles": laps.run_approx_lap_time_quantiles,
     "pit_stop_summary": pits.run_pit_stop_summary,
     "team_pit_stop_stats": pits.run_team_pit_stop_stats,
+    "pit_stop_position_change": pits.run_pit_stop_position_change,
     "qualifying_gaps": qualifying.run_qualifying_gaps,
     "qualifying_vs_result": qualifying.run_qualifying_vs_result,
     "qualifying_head_to_head": qualifying.run_qualifying_head_to_head,

@@ -517,3 +517,52 @@ SELECT held.circuitId AS circuit_id, races_held, coalesce(races_with_winner, 0)
        coalesce(distinct_winners, 0) AS distinct_winners, first_season, last_season
 FROM held LEFT JOIN w ON held.circuitId = w.circuitId
 """
+
+
+def driver_team_moves(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Every change of team by a driver between consecutive races entered.
+
+    A driver's team in a race is the smallest team id among their entries there
+    (nearly always the only one). Races are ordered by date, then race id; a row
+    is emitted where the team differs from the previous race's. The window is per
+    driver and holds one row per race of the career.
+    """
+    e = entries(results).select("race_id", "driver_id", "constructor_id")
+    r = races.select("race_id", "race_year", F.col("date").alias("race_date"))
+    per_race = e.join(r, "race_id").groupBy("driver_id", "race_id", "race_year", "race_date").agg(
+        F.min("constructor_id").alias("constructor_id")
+    )
+    w = Window.partitionBy("driver_id").orderBy("race_date", "race_id")
+    moved = per_race.select(
+        "driver_id",
+        "race_id",
+        "race_year",
+        "race_date",
+        F.lag("constructor_id").over(w).alias("from_constructor_id"),
+        F.col("constructor_id").alias("to_constructor_id"),
+    )
+    return moved.where(
+        F.col("from_constructor_id").isNotNull() & (F.col("from_constructor_id") != F.col("to_constructor_id"))
+    )
+
+
+def run_driver_team_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (results,) = _feeds(spark, tables_dir, "results")
+    return driver_team_moves(results, _raw_races(spark, tables_dir))
+
+
+DRIVER_TEAM_MOVES_SQL = f"""
+WITH {_ENTRIES},
+pr AS (
+  SELECT e.driverId AS driver_id, e.raceId AS race_id, ra.year AS race_year, ra.date AS race_date,
+         min(e.constructorId) AS constructor_id
+  FROM e JOIN races ra ON e.raceId = ra.raceId GROUP BY ALL
+),
+m AS (
+  SELECT driver_id, race_id, race_year, race_date,
+         lag(constructor_id) OVER (PARTITION BY driver_id ORDER BY race_date, race_id) AS from_constructor_id,
+         constructor_id AS to_constructor_id
+  FROM pr
+)
+SELECT * FROM m WHERE from_constructor_id IS NOT NULL AND from_constructor_id <> to_constructor_id
+"""

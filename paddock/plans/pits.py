@@ -81,3 +81,49 @@ SELECT ct.constructor_id, ra.year AS race_year, count(*) AS stops, avg(s.millise
 FROM s JOIN ct ON s.raceId = ct.raceId AND s.driverId = ct.driverId JOIN races ra ON s.raceId = ra.raceId
 GROUP BY ALL
 """
+
+
+def pit_stop_position_change(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
+    """Running positions around every pit stop: on the lap before the stop and two
+    laps after it, and the places gained (positive) or lost.
+
+    Lap copies are collapsed by an aggregate on (race, driver, lap); its output is
+    already clustered by that key, so both lookups (lap before, two laps after)
+    join the stops against it without shuffling the lap rows again. A missing or
+    unranked lap leaves a NULL.
+    """
+    laps = one_per_key(
+        lap_times.select("race_id", "driver_id", "lap", "position"), ["race_id", "driver_id", "lap"]
+    )
+    before = laps.select("race_id", "driver_id", F.col("lap").alias("lap_b"), F.col("position").alias("position_before"))
+    after = laps.select("race_id", "driver_id", F.col("lap").alias("lap_a"), F.col("position").alias("position_after"))
+    stops = distinct_stops(pit_stops).select(
+        "race_id", "driver_id", "stop", "lap", (F.col("lap") - 1).alias("lap_b"), (F.col("lap") + 2).alias("lap_a")
+    )
+    joined = stops.join(before, ["race_id", "driver_id", "lap_b"], "left").join(
+        after, ["race_id", "driver_id", "lap_a"], "left"
+    )
+    return joined.select(
+        "race_id",
+        "driver_id",
+        "stop",
+        "lap",
+        "position_before",
+        "position_after",
+        (F.col("position_before") - F.col("position_after")).alias("places_gained"),
+    )
+
+
+def run_pit_stop_position_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pit_stop_position_change(processed(spark, tables_dir, "pit_stops"), processed(spark, tables_dir, "lap_times"))
+
+
+PIT_STOP_POSITION_CHANGE_SQL = """
+WITH s AS (SELECT DISTINCT raceId, driverId, stop, lap FROM pit_stops),
+l AS (SELECT DISTINCT raceId, driverId, lap, position FROM lap_times)
+SELECT s.raceId AS race_id, s.driverId AS driver_id, s.stop, s.lap, b.position AS position_before,
+       a.position AS position_after, b.position - a.position AS places_gained
+FROM s
+LEFT JOIN l b ON b.raceId = s.raceId AND b.driverId = s.driverId AND b.lap = s.lap - 1
+LEFT JOIN l a ON a.raceId = s.raceId AND a.driverId = s.driverId AND a.lap = s.lap + 2
+"""

@@ -30,6 +30,8 @@ CASES = [
     (careers.run_constructor_points_progression, careers.CONSTRUCTOR_POINTS_PROGRESSION_SQL),
     (careers.run_circuit_history, careers.CIRCUIT_HISTORY_SQL),
     (qualifying.run_qualifying_head_to_head, qualifying.QUALIFYING_HEAD_TO_HEAD_SQL),
+    (careers.run_driver_team_moves, careers.DRIVER_TEAM_MOVES_SQL),
+    (pits.run_pit_stop_position_change, pits.PIT_STOP_POSITION_CHANGE_SQL),
     (quality.run_feed_orphan_report, quality.FEED_ORPHAN_REPORT_SQL),
     (quality.run_duplicate_lines_report, quality.DUPLICATE_LINES_REPORT_SQL),
     (quality.run_quarantine_results, quality.QUARANTINE_RESULTS_SQL),
