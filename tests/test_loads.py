@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from paddock.plans import careers, loads
 from paddock.sinks.catalog import ensure_database, load_partitions
 from paddock.sinks.files import sink_parquet_partitioned
+from paddock.sources.feeds import processed, read_feed
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -77,3 +78,20 @@ def test_approx_distinct_drivers_within_error(spark):
                 assert got[year] == n
             else:
                 assert abs(got[year] - n) <= 0.05 * n
+
+
+def test_season_partitioned_load_equals_race_partitioned(spark, scratch):
+    tables = sf_dir("0.01")
+    results = processed(spark, tables, "results")
+    races = processed(spark, tables, "races")
+    amendments = read_feed(spark, tables, "result_amendments")
+    ensure_database(spark, "paddock_season_load", f"{scratch}/warehouse")
+    by_season = loads.season_incremental_load(spark, "paddock_season_load.r", results, races, amendments)
+    # Re-applying the same batches leaves the table unchanged.
+    by_season = loads.season_incremental_load(spark, "paddock_season_load.r", results, races, amendments)
+    cols = [c for c in loads.RESULTS_TABLE_COLUMNS if c != "ingestion_date"]
+    want = rows_of_sql(
+        duck(tables), f"SELECT r.* FROM ({loads.INCREMENTAL_LOAD_SQL}) r JOIN races ra ON r.race_id = ra.raceId"
+    )
+    assert_same_rows(rows_of_spark(by_season.select(*cols)), want)
+    assert "race_year" in [c.name for c in spark.catalog.listColumns("paddock_season_load.r") if c.isPartition]
