@@ -57,3 +57,17 @@ def test_season_filter_prunes_partitions(spark, scratch):
     one = standings.constructor_standings(spark.read.parquet(path), 2000)
     plan = plan_of(one)
     assert re.search(r"PartitionFilters: \[[^\]]*race_year[^\]]*2000", plan)
+
+
+def test_top_k_cut_is_limited_before_the_single_partition_step(spark):
+    plan = plan_of(dominance.run_top_driver_seasons(spark, sf_dir("0.01")))
+    assert "WindowGroupLimit" in plan
+
+
+def test_lap_aggregates_never_cluster_by_race_alone(spark):
+    for job in (laps.run_lap_time_stats, laps.run_lap_gaps_to_leader, laps.run_stint_summary):
+        plan = plan_of(job(spark, sf_dir("0.01")))
+        keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+        assert keys
+        for k in keys:
+            assert not re.fullmatch(r"race_id#\d+, \d+", k.strip()), k
