@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.session import shared_dir
+
 
 def rank_within(df: DataFrame, partition: str | list[str], order: list[Column], name: str = "rank") -> DataFrame:
     """Rank rows inside each partition value (a season, say) by ``order``.
@@ -34,7 +36,13 @@ def rank_all(df: DataFrame, key: str, name: str, descending: bool = True, bucket
     3. inside a bucket, a running sum of the counts over better keys gives the
        local rank; bucket totals (one row per bucket) give each bucket's offset;
     4. join the rank back to the rows by key.
+
+    The input (typically an aggregate) is checkpointed first, so the quantile
+    pass and the final join read it back instead of recomputing the plan that
+    produced it.
     """
+    shared_dir(df.sparkSession)
+    df = df.checkpoint()
     k = F.col(key)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / buckets for i in range(1, buckets)]
