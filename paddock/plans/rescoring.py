@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import position_score
-from paddock.session import run_dir
-from paddock.sinks.catalog import ensure_database, sink_table_as_select
+from paddock.sinks.catalog import run_database, sink_table_as_select
 from paddock.sources.feeds import processed_feeds
 
 SCORED_COLUMNS = ["race_year", "driver_name", "team_name", "points", "position", "calculated_points"]
@@ -51,9 +50,7 @@ def store_calculated_race_results(df: DataFrame, table: str, replace: bool = Fal
 def run_calculated_race_results(spark: SparkSession, tables_dir: str, cutoff: int = 10) -> DataFrame:
     """Build the rescored results and store them as the catalog table
     ``calculated_race_results`` in a database located in this run's folder."""
-    folder = run_dir(spark, "calculated_race_results")
-    database = "paddock_" + folder.rsplit("-", 1)[-1]
-    ensure_database(spark, database, f"{folder}/warehouse")
+    _, database = run_database(spark, "calculated_race_results")
     return store_calculated_race_results(build_scored(spark, tables_dir, cutoff), f"{database}.calculated_race_results")
 
 

@@ -29,8 +29,8 @@ from paddock.plans.race_results import build_race_results
 from paddock.plans.rescoring import build_scored
 from paddock.session import feed_path, run_dir
 from paddock.sinks.catalog import (
-    ensure_database,
     partition_last,
+    run_database,
     sink_table_as_select,
     sink_table_partitioned,
     sink_temp_view,
@@ -60,7 +60,7 @@ def season_partitioned_races(spark: SparkSession, tables_dir: str) -> DataFrame:
 def circuits_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Circuits stored as a table of a database located in this run's folder and
     read back by qualified name."""
-    database = _run_database(spark, "circuits_table")
+    _, database = run_database(spark, "circuits_table")
     sink_table_as_select(read_feed(spark, tables_dir, "circuits"), f"{database}.circuits")
     return scan_table(spark, "circuits", database)
 
@@ -85,14 +85,14 @@ def race_partitioned_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rescored finishes stored as a managed table (creating it again would fail)."""
-    database = _run_database(spark, "scored_table")
+    _, database = run_database(spark, "scored_table")
     sink_table_as_select(build_scored(spark, tables_dir), f"{database}.calculated_race_results")
     return scan_table(spark, "calculated_race_results", database)
 
 
 def season_partitioned_races_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Races stored as a managed table partitioned by season."""
-    database = _run_database(spark, "season_partitioned_races_table")
+    _, database = run_database(spark, "season_partitioned_races_table")
     sink_table_partitioned(read_feed(spark, tables_dir, "races"), f"{database}.races", "year")
     return scan_table(spark, "races", database)
 
@@ -115,13 +115,6 @@ def dominant_drivers_by_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _run_database(spark: SparkSession, job: str) -> str:
-    folder = run_dir(spark, job)
-    database = "paddock_" + folder.rsplit("-", 1)[-1]
-    ensure_database(spark, database, f"{folder}/warehouse")
-    return database
-
-
 # Projections
 
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.session import run_dir
 from paddock.sinks.files import cluster_for_write
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -102,6 +103,15 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{location}'")
 
 
+def run_database(spark: SparkSession, job: str) -> tuple[str, str]:
+    """A new run folder for ``job`` and a database located inside it, so tables
+    a run stores never collide with another run's."""
+    folder = run_dir(spark, job)
+    database = "paddock_" + folder.rsplit("-", 1)[-1]
+    ensure_database(spark, database, f"{folder}/warehouse")
+    return folder, database
+
+
 def drop_database(spark: SparkSession, database: str) -> None:
     """Drop a database and its tables. Spark also deletes managed table files, so
     this is only ever done on explicit request."""
