@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.session import feed_path
+from paddock.session import feed_path, shared_dir
 
 MAX_SHARE = 0.1
 MIN_PAGES = 10
@@ -17,9 +17,9 @@ UNSEEN = r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->"
 
 def html_lines(html: Column) -> Column:
     """The visible text of a web page, one block element a line."""
-    text = F.regexp_replace(html, UNSEEN, "")
-    text = F.regexp_replace(F.regexp_replace(text, r"[\r\n]+", " "), BLOCK_TAGS, "\n")
-    return F.trim(F.regexp_replace(F.regexp_replace(text, "<[^>]*>", ""), r"[ \t]*\n\s*", "\n"), F.lit(" \n\t"))
+    text = F.translate(F.regexp_replace(html, UNSEEN, ""), "\r\n", "  ")
+    text = F.regexp_replace(F.regexp_replace(text, BLOCK_TAGS, "\n"), "<[^>]*>", "")
+    return F.trim(F.regexp_replace(text, r"\n\s*", "\n"), F.lit(" \n\t"))
 
 
 def url_host(url: Column) -> Column:
@@ -83,5 +83,6 @@ def drop_boilerplate(docs: DataFrame, site: str, text: str, max_share: float = M
 def run_page_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every web page's text without its host's boilerplate lines."""
     pages = spark.read.parquet(feed_path(tables_dir, "pages"))
-    texts = pages.select("page_id", url_host(F.col("url")).alias("host"), html_lines(F.col("html")).alias("text"))
+    shared_dir(spark)
+    texts = pages.select("page_id", url_host(F.col("url")).alias("host"), html_lines(F.col("html")).alias("text")).checkpoint()
     return drop_boilerplate(texts, "host", "text")
