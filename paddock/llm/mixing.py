@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.text import word_count
@@ -87,7 +87,7 @@ def mix_sources(
     weights: tuple[float, ...] = WEIGHTS,
     max_repeats: int = MAX_REPEATS,
 ) -> DataFrame:
-    """One row per document: key, source, size (words), source_size, target, and repeats (times the mix takes it).
+    """One row per document: key, source, size (words), source_size, target, repeats (times the mix takes it), hash.
 
     A source whose target is a whole number of times its size repeats every document so
     often. What is left is a budget for one more copy of some documents: those whose hash
@@ -99,12 +99,11 @@ def mix_sources(
     and are taken together; an empty table gives no rows.
     """
     shared_dir(docs.sparkSession)
-    mask = (1 << (BUCKET_BITS * LEVELS)) - 1
     rows = docs.select(
         F.col(key).alias("key"),
         F.col(source).alias("source"),
         word_count(F.col(text)).alias("size"),
-        F.xxhash64(F.col(key), F.col(text)).bitwiseAND(F.lit(mask)).alias("hash"),
+        _document_hash(key, text).alias("hash"),
     ).checkpoint()
     targets = source_targets(rows, weights, max_repeats).checkpoint()
     budgets = targets.select(
@@ -136,9 +135,22 @@ def mix_sources(
         "source_size",
         "target",
         (F.col("full") + F.col("extra").cast("long")).cast("long").alias("repeats"),
+        "hash",
     )
 
 
+def _document_hash(key: str, text: str) -> Column:
+    return F.xxhash64(F.col(key), F.col(text)).bitwiseAND(F.lit((1 << (BUCKET_BITS * LEVELS)) - 1))
+
+
+def take_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
+    """The documents that the mix takes, with their own columns and ``repeats``, how many times it takes each."""
+    taken = mix_sources(docs, key, text, source, weights).where(F.col("repeats") > 0)
+    taken = taken.select(F.col(key).alias("_key"), F.col("hash").alias("_hash"), F.col("repeats").alias("_repeats")).distinct()
+    found = docs.join(taken, (_document_hash(key, text) == F.col("_hash")) & F.col(key).eqNullSafe(F.col("_key")))
+    return found.select(*[c for c in docs.columns if c != "repeats"], F.col("_repeats").alias("repeats"))
+
+
 def _joined(rows: DataFrame, by_source: DataFrame) -> DataFrame:
     """Rows with the columns of their source, null being a source; a source without a row there has nulls."""
     return rows.join(by_source.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")), "left").drop("s")

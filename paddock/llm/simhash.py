@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.text import LOWER_ASCII, utf8
+from paddock.llm.text import LOWER_ASCII, utf8, with_ids
 from paddock.operators.graph import connected_components
 from paddock.session import feed_path, shared_dir
 
@@ -102,6 +102,13 @@ def near_duplicate_groups(
     return prints.join(member.join(smallest, "component").select("fp", "component_id"), "fp").select(key, "fp", "component_id")
 
 
+def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The document with the smallest key of every near-duplicate group, once; rows without a key stay."""
+    groups = near_duplicate_groups(docs, key, text, shingle, max_distance)
+    once = docs.where(F.col(key).isNotNull()).dropDuplicates([key]).unionByName(docs.where(F.col(key).isNull()))
+    return with_ids(once, groups.where(F.col(key) == F.col("component_id")), key)
+
+
 def run_near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal and its near-duplicate group."""
     groups = near_duplicate_groups(spark.read.parquet(feed_path(tables_dir, "documents")))

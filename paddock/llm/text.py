@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.session import run_dir
+
 # A word is a run of characters other than the ASCII blanks (space, tab, line feed,
 # vertical tab, form feed, carriage return). bytes.split() cuts UTF-8 text the same way.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -13,6 +15,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Lower-cases A-Z only, so that results do not depend on a locale or a Unicode version.
 LOWER_ASCII = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
+# ASCII punctuation to blanks.
+PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+
+
+def plain_words(text: str) -> list[bytes]:
+    """The words of a text in lower case, cut at blanks and ASCII punctuation."""
+    return text.lower().encode().translate(PLAIN).split()
+
 
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
@@ -28,3 +38,10 @@ def with_ids(docs: DataFrame, ids: DataFrame, key: str, how: str = "left_semi")
     """Documents whose key is (left_semi) or is not (left_anti) among ``ids``; rows without a key stay."""
     chosen = docs.where(F.col(key).isNotNull()).join(ids.select(key), key, how).select(docs.columns)
     return chosen.unionByName(docs.where(F.col(key).isNull()))
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to a new Parquet table in the shared folder: smaller than a checkpoint, and read by column."""
+    path = f"{run_dir(rows.sparkSession, name)}/rows.parquet"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -13,6 +13,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.text import plain_words
 from paddock.session import feed_path, shared_dir
 
 # Bounds of the training sample and of the terms kept from it; scoring covers all rows.
@@ -23,9 +24,6 @@ PREFIX = 6
 FACTORS = 4
 THRESHOLD = 0.5
 
-# ASCII punctuation to blanks.
-PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
-
 
 @dataclass
 class ToxicityModel:
@@ -46,7 +44,7 @@ class ToxicityModel:
 def hashed_terms(text: str) -> set[int]:
     """32-bit hashes of a text's different words and of the longer ones' first bytes, which inflected forms share."""
     digest = xxhash.xxh32_intdigest
-    words = set(text.lower().encode().translate(PLAIN).split())
+    words = set(plain_words(text))
     return {digest(w, 0) for w in words} | {digest(w, 1) for w in {w[:PREFIX] for w in words if len(w) >= PREFIX}}
 
 
