@@ -14,11 +14,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.text import utf8
+from paddock.llm.text import stored, utf8
 from paddock.session import feed_path, shared_dir
 
 WINDOW = 50
@@ -81,7 +82,7 @@ def _window_rows(window: int):
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
             for doc, text, wanted in zip(docs["doc"], docs["text"], docs["wanted"]):
-                words = word_hashes(text)
+                words = word_hashes(_unpack(text))
                 spans = [(w["anchor"], w["block"], w["first"], w["last"] + 1) for w in wanted]
                 sizes = [stop - start for _, _, start, stop in spans]
                 starts = np.concatenate([np.arange(start, stop) for _, _, start, stop in spans])
@@ -102,7 +103,7 @@ def _without(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFra
     """Texts without the words of their spans, and the spans joined where they touch."""
     rows = []
     for text, a, b in zip(texts, starts, ends):
-        words = text.split()
+        words = _unpack(text).split()
         change = np.zeros(len(words) + 1, np.int64)
         if a is not None and len(a):
             np.add.at(change, a, 1)
@@ -115,24 +116,37 @@ def _without(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFra
     return pd.DataFrame(rows, columns=["text", "n_words", "n_removed", "spans"])
 
 
-def copied_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc, text_hash, starts, ends): word spans of ``docs`` (doc, text_hash, text) that earlier documents hold."""
-    found = docs.where(F.col("doc").isNotNull()).mapInPandas(_block_rows(window), "doc long, text_hash int, anchor long, block long, first int, last int").checkpoint()
+def _pack(texts: pd.Series) -> pd.Series:
+    """Compressed texts, half the size on their way through a shuffle."""
+    packer = zstandard.ZstdCompressor(level=1)
+    return texts.map(packer.compress)
+
+
+def _unpack(text: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(text)
+
+
+def copied_spans(docs: DataFrame, packed: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(doc, text_hash, starts, ends): word spans of ``docs`` (doc, text_hash, text) that earlier documents hold.
+
+    ``packed`` has the same rows with their texts compressed.
+    """
+    kind = "doc long, text_hash int, anchor long, block long, first int, last int"
+    found = stored(docs.where(F.col("doc").isNotNull()).mapInPandas(_block_rows(window), kind), "blocks")
+    # Most anchors stand in one document only, and so do all windows around them.
+    repeated = found.groupBy("anchor").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")
+    shared = stored(found.join(repeated.select("anchor"), "anchor"), "shared_blocks")
     place = F.struct("doc", "text_hash", "first", "last")
-    index = found.groupBy("anchor", "block").agg(F.min(place).alias("origin"), F.max("doc").alias("latest")).checkpoint()
+    index = shared.groupBy("anchor", "block").agg(F.min(place).alias("origin"), F.max("doc").alias("latest")).checkpoint()
     # Blocks that share an anchor but differ may still share windows.
-    anchors = index.groupBy("anchor").agg(F.min("origin.doc").alias("least"), F.max("origin.doc").alias("most")).where("least < most")
+    differing = index.groupBy("anchor").agg(F.min("origin.doc").alias("least"), F.max("origin.doc").alias("most")).where("least < most")
     wanted = (
-        index.join(anchors.select("anchor"), "anchor")
+        index.join(differing.select("anchor"), "anchor")
         .groupBy(F.col("origin.doc").alias("doc"), F.col("origin.text_hash").alias("text_hash"))
         .agg(F.collect_list(F.struct("anchor", "block", "origin.first", "origin.last")).alias("wanted"))
     )
-    windows = (
-        docs.join(wanted, ["doc", "text_hash"])
-        .select("doc", "text", "wanted")
-        .mapInPandas(_window_rows(window), "doc long, anchor long, block long, offset int, run long")
-        .checkpoint()
-    )
+    kind = "doc long, anchor long, block long, offset int, run long"
+    windows = stored(packed.join(wanted, ["doc", "text_hash"]).select("doc", "text", "wanted").mapInPandas(_window_rows(window), kind), "windows")
     earliest = windows.groupBy("anchor", "run").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest")).where("earliest < latest")
     partly = (
         windows.join(earliest, ["anchor", "run"])
@@ -144,11 +158,12 @@ def copied_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         index.select("anchor", "block", F.col("origin.doc").alias("origin"), "latest")
         .join(partly, ["anchor", "block"], "left")
         .where((F.col("latest") > F.col("origin")) | F.col("offsets").isNotNull())
+        .join(shared, ["anchor", "block"])
+        .where((F.col("doc") > F.col("origin")) | F.col("offsets").isNotNull())
     )
-    copied = copied.join(found.withColumnRenamed("doc", "of"), ["anchor", "block"]).where((F.col("of") > F.col("origin")) | F.col("offsets").isNotNull())
     whole = F.array(F.struct(F.col("first").alias("start"), (F.col("last") + window).alias("end")))
     parts = F.transform("offsets", lambda o: F.struct((F.col("first") + o).alias("start"), (F.col("first") + o + window).alias("end")))
-    spans = copied.select(F.col("of").alias("doc"), "text_hash", F.explode(F.when(F.col("of") > F.col("origin"), whole).otherwise(parts)).alias("span"))
+    spans = copied.select("doc", "text_hash", F.explode(F.when(F.col("doc") > F.col("origin"), whole).otherwise(parts)).alias("span"))
     listed = spans.groupBy("doc", "text_hash").agg(F.collect_list("span").alias("spans"))
     return listed.select("doc", "text_hash", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
 
@@ -166,10 +181,11 @@ def drop_copied_passages(docs: DataFrame, key: str = "doc_id", text: str = "text
         raise ValueError(f"a window must have more than {ANCHOR} words")
     shared_dir(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.hash(text).alias("text_hash"), utf8(F.col(text)).alias("text"))
-    spans = copied_spans(rows, window)
+    packed = rows.withColumn("text", F.pandas_udf(_pack, "binary")("text"))
+    spans = copied_spans(rows, packed, window)
     kind = "text string, n_words long, n_removed long, spans array<struct<start:int,end:int>>"
     kept = F.pandas_udf(_without, kind)("text", "starts", "ends")
-    return rows.join(spans, ["doc", "text_hash"], "left").select(F.col("doc").alias(key), kept.alias("kept")).select(key, "kept.*")
+    return packed.join(spans, ["doc", "text_hash"], "left").select(F.col("doc").alias(key), kept.alias("kept")).select(key, "kept.*")
 
 
 def run_documents_without_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
