@@ -71,7 +71,8 @@ def sink_partition_overwrite(df: DataFrame, table: str) -> None:
     """
     spark = df.sparkSession
     target_cols = spark.table(table).columns
-    aligned = df.select(*target_cols)
+    # The partition column comes last; grouped by it, each partition gets few files.
+    aligned = cluster_for_write(df.select(*target_cols), target_cols[-1])
     with dynamic_partition_overwrite(spark):
         aligned.write.insertInto(table, overwrite=True)
 
@@ -118,13 +119,25 @@ def drop_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"DROP DATABASE IF EXISTS {_quote(database)} CASCADE")
 
 
-def register_dataset(spark: SparkSession, table: str, path: str, partition_col: str | None = None) -> None:
+def register_dataset(
+    spark: SparkSession, table: str, path: str, partition_col: str | None = None, partition_type: str | None = None
+) -> None:
     """Register an existing Parquet dataset as a table, replacing a table of that
-    name; partitions are discovered so the table reads complete at once."""
+    name; partitions are discovered so the table reads complete at once.
+
+    ``partition_type`` declares the partition column's type, which directory names
+    do not tell (an id would become an INT).
+    """
     spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
-    spark.catalog.createTable(table, path=path, source="parquet")
-    if partition_col:
-        spark.catalog.recoverPartitions(table)
+    if not partition_col:
+        spark.catalog.createTable(table, path=path, source="parquet")
+        return
+    fields = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema}
+    fields[partition_col] = partition_type or fields[partition_col]
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {_quote(table)} ({columns}) USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{location}'")
+    spark.catalog.recoverPartitions(table)
 
 
 def sink_publish_database(
@@ -133,9 +146,11 @@ def sink_publish_database(
     database: str,
     location: str,
     drop_first: bool = False,
+    partition_types: dict[str, str] | None = None,
 ) -> DataFrame:
     """Publish datasets (name -> (path, partition column)) as tables of a located
-    database, replacing only the tables being published.
+    database, replacing only the tables being published. ``partition_types`` declares
+    the types of partition columns by name.
 
     Returns one row per table with its readable row count and partition column.
     """
@@ -145,7 +160,7 @@ def sink_publish_database(
     rows = []
     for name, (path, partition_col) in datasets.items():
         table = f"{database}.{name}"
-        register_dataset(spark, table, path, partition_col)
+        register_dataset(spark, table, path, partition_col, (partition_types or {}).get(partition_col))
         rows.append(
             spark.table(table)
             .agg(F.count(F.lit(1)).alias("row_count"))

@@ -1,12 +1,17 @@
 """Incremental loads, keyed merges and amended standings."""
 
+import datetime as dt
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from paddock.plans import careers, loads
-from paddock.sinks.catalog import ensure_database, load_partitions
+from paddock.plans.race_results import race_results
+from paddock.plans.standings import driver_standings, write_standings
+from paddock.sinks.catalog import dynamic_partition_overwrite, ensure_database, load_partitions
 from paddock.sinks.files import sink_parquet_partitioned
-from paddock.sources.feeds import processed, read_feed
+from paddock.sources.feeds import RESULTS, processed, processed_feeds, read_feed
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -90,8 +95,62 @@ def test_season_partitioned_load_equals_race_partitioned(spark, scratch):
     # Re-applying the same batches leaves the table unchanged.
     by_season = loads.season_incremental_load(spark, "paddock_season_load.r", results, races, amendments)
     cols = [c for c in loads.RESULTS_TABLE_COLUMNS if c != "ingestion_date"]
-    want = rows_of_sql(
-        duck(tables), f"SELECT r.* FROM ({loads.INCREMENTAL_LOAD_SQL}) r JOIN races ra ON r.race_id = ra.raceId"
-    )
+    want = rows_of_sql(duck(tables), loads.INCREMENTAL_LOAD_SQL)
     assert_same_rows(rows_of_spark(by_season.select(*cols)), want)
     assert "race_year" in [c.name for c in spark.catalog.listColumns("paddock_season_load.r") if c.isPartition]
+
+
+def _batch(spark, batch, at, rows):
+    """An amendment batch with only the columns that matter set; values are made up for the test."""
+    schema = spark.read.parquet(f"{sf_dir('0.01')}/result_amendments.parquet").schema
+    filled = [
+        tuple({"batchId": batch, "deliveredAt": at, "resultId": i, "raceId": race, "points": points}.get(f.name) for f in schema)
+        for i, race, points in rows
+    ]
+    return spark.createDataFrame(filled, schema)
+
+
+def test_an_old_batch_applied_again_changes_nothing(spark, scratch):
+    ensure_database(spark, "paddock_replay", f"{scratch}/warehouse")
+    first = _batch(spark, 1, dt.datetime(2020, 1, 1), [(1, 10, 5.0), (2, 20, 7.0)])
+    second = _batch(spark, 2, dt.datetime(2021, 1, 1), [(1, 10, 3.0)])
+    results = RESULTS.normalize(_batch(spark, 0, None, [(1, 10, 9.0), (2, 20, 9.0), (3, None, 1.0)]))
+    races = spark.createDataFrame([(10, 2019)], "race_id long, race_year int")
+    want = [(1, 3.0), (2, 7.0), (3, 1.0)]
+    loads.incremental_load(spark, "paddock_replay.r", results, first)
+    loads.season_incremental_load(spark, "paddock_replay.s", results, races, first)
+    for batch in (second, first, second, first.limit(0), first.unionByName(second)):
+        got = loads.incremental_load(spark, "paddock_replay.r", results, batch)
+        by_season = loads.season_incremental_load(spark, "paddock_replay.s", results, races, batch)
+        assert sorted(tuple(r) for r in got.select("result_id", "points").collect()) == want
+        assert sorted(tuple(r) for r in by_season.select("result_id", "points").collect()) == want
+    assert got.columns == loads.RESULTS_TABLE_COLUMNS and dict(got.dtypes)["race_id"] == "bigint"
+
+
+def test_amended_season_without_rows_disappears_and_others_keep_their_files(spark, scratch):
+    tables, path = sf_dir("0.01"), f"{scratch}/standings"
+    feeds = processed_feeds(spark, tables, ["results", "races", "circuits", "drivers", "constructors"])
+    sink_parquet_partitioned(driver_standings(race_results(*feeds.values())), path, "race_year")
+    before = {p: p.stat().st_mtime_ns for p in Path(path).glob("race_year=*/*.parquet")}
+    season = feeds["races"].where("race_year = 1990").select("race_id")
+    amendments = read_feed(spark, tables, "results").join(season, F.col("raceId") == F.col("race_id"), "left_semi")
+    without = feeds["results"].join(season, "race_id", "left_anti")
+    got = loads.amended_driver_standings(spark, path, without, amendments, feeds)
+    assert got.where("race_year = 1990").count() == 0 and got.where("race_year = 1991").count() > 0
+    kept = {p: t for p, t in before.items() if "race_year=1990" not in str(p)}
+    assert kept == {p: p.stat().st_mtime_ns for p in Path(path).glob("race_year=*/*.parquet") if "race_year=1990" not in str(p)}
+
+
+def test_replacing_write_clears_old_seasons_in_any_overwrite_mode(spark, scratch):
+    old, new = (spark.createDataFrame([(1, year)], "value int, race_year int") for year in (2000, 2001))
+    write_standings(old, f"{scratch}/s", "race_year")
+    with dynamic_partition_overwrite(spark):
+        write_standings(new, f"{scratch}/s", "race_year")
+    assert [r.race_year for r in spark.read.parquet(f"{scratch}/s").collect()] == [2001]
+
+
+def test_upsert_sorts_no_rows(spark):
+    tables = sf_dir("0.01")
+    merged = loads.upsert_results(read_feed(spark, tables, "results"), read_feed(spark, tables, "result_amendments"))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortAggregate") <= 2  # partial and final, over the amendments alone
