@@ -29,6 +29,7 @@ from paddock.sources.feeds import processed, read_feed
 
 START_RATING = 1500.0
 K_FACTOR = 32.0
+DRIVERS_AT_ONCE = 1000
 
 RATING_SCHEMA = "driver_id long, rating double, races long"
 
@@ -38,7 +39,7 @@ def counted_entries(results: DataFrame, races: DataFrame) -> DataFrame:
     for entries of known races with a position; ordered by an integer race key."""
     e = one_per_key(results.select("result_id", "race_id", "driver_id", "position"), ["result_id"])
     e = e.where(F.col("position").isNotNull() & F.col("driver_id").isNotNull())
-    r = races.select("race_id", "race_date")
+    r = races.select("race_id", "race_date").where(F.col("race_date").isNotNull())  # no date, no place in the order
     joined = e.join(r, "race_id")
     best = joined.groupBy("race_id", "race_date", "driver_id").agg(F.min("position").alias("position"))
     # Days since epoch in the high bits, race id in the low bits: sorts by date, then race id.
@@ -51,12 +52,18 @@ def elo_race_update(ratings: np.ndarray, positions: np.ndarray) -> np.ndarray:
     n = len(ratings)
     if n < 2:
         return np.zeros(n)
-    expected = 1.0 / (1.0 + np.power(10.0, (ratings[None, :] - ratings[:, None]) / 400.0))
-    score = (positions[:, None] < positions[None, :]).astype(float)
-    score += 0.5 * (positions[:, None] == positions[None, :])
-    diff = score - expected
-    np.fill_diagonal(diff, 0.0)
-    return (K_FACTOR / (n - 1)) * diff.sum(axis=1)
+    # Drivers with the same rating expect the same, so games are summed over distinct ratings.
+    levels, counts = np.unique(ratings, return_counts=True)
+    order = np.sort(positions)
+    behind = n - np.searchsorted(order, positions, side="right")
+    equal = n - behind - np.searchsorted(order, positions, side="left")
+    score = behind + 0.5 * equal
+    expected = np.zeros(n)
+    for at in range(0, n, DRIVERS_AT_ONCE):
+        part = slice(at, at + DRIVERS_AT_ONCE)
+        expected[part] = (counts / (1.0 + np.power(10.0, (levels[None, :] - ratings[part, None]) / 400.0))).sum(axis=1)
+    # The game against oneself stands in both sums, as a half.
+    return (K_FACTOR / (n - 1)) * (score - expected)
 
 
 def _replay_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -111,7 +118,7 @@ def driver_elo_ratings(results: DataFrame, races: DataFrame, chunk_rows: int = 5
             F.coalesce("rating", F.lit(START_RATING)).alias("rating"),
             F.coalesce("races", F.lit(0).cast("long")).alias("races"),
         )
-        touched = seeded.groupBy("chunk").applyInPandas(_replay_chunk, RATING_SCHEMA)
+        touched = seeded.groupBy("chunk").applyInPandas(_replay_chunk, RATING_SCHEMA).checkpoint()
         ratings = ratings.join(touched.select("driver_id"), "driver_id", "left_anti").unionByName(touched).checkpoint()
     return ratings
 

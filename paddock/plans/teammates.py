@@ -1,17 +1,9 @@
 """Connected components of the teammate graph.
 
 Two drivers are linked when both entered for the same team in the same season.
-Instead of materializing driver pairs (quadratic in a team's roster), the graph
-is kept bipartite - drivers on one side, (team, season) groups on the other -
-and component labels are propagated by alternating two aggregations:
-
-    group label  = min label of its drivers
-    driver label = min label of its groups
-
-until no label changes. Labels start as the driver id, so a converged label is
-the smallest driver id of the component. Every round is two joins and two
-aggregates over the edge list; labels are checkpointed each round to keep the
-plan short, and the loop stops as soon as a round changes nothing.
+Driver pairs would be quadratic in a team's roster, so each driver is linked only
+to the smallest driver id of every (team, season) they drove for, which connects
+the same drivers.
 """
 
 from __future__ import annotations
@@ -20,45 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.dedup import one_per_key
-from paddock.session import shared_dir
+from paddock.operators.graph import connected_components
 from paddock.sources.feeds import processed
 
 
-def teammate_edges(results: DataFrame, races: DataFrame) -> DataFrame:
-    """Distinct (driver, team, season) memberships of entries with a known race."""
+def teammate_memberships(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Distinct (driver, team, season) of entries with a known race; the team can be NULL."""
     e = one_per_key(results.select("result_id", "race_id", "driver_id", "constructor_id"), ["result_id"])
-    return (
-        e.join(races.select("race_id", "race_year"), "race_id")
-        .where(F.col("driver_id").isNotNull() & F.col("constructor_id").isNotNull())
-        .select("driver_id", F.struct("constructor_id", "race_year").alias("grp"))
-        .distinct()
-    )
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(driver_id, component) for a bipartite driver-group edge list."""
-    spark = edges.sparkSession
-    shared_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("driver_id").distinct().withColumn("label", F.col("driver_id")).checkpoint()
-    for _ in range(max_rounds):
-        group_label = edges.join(labels, "driver_id").groupBy("grp").agg(F.min("label").alias("glabel"))
-        proposed = edges.join(group_label, "grp").groupBy("driver_id").agg(F.min("glabel").alias("new_label"))
-        nxt = (
-            labels.join(proposed, "driver_id", "left")
-            .select("driver_id", F.least("label", "new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("moved"))
-            .checkpoint()
-        )
-        moved = nxt.where(F.col("moved")).limit(1).count()
-        labels = nxt.drop("moved")
-        if moved == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("teammate components did not converge")
+    known = e.join(races.select("race_id", "race_year"), "race_id").where(F.col("driver_id").isNotNull())
+    return known.select("driver_id", "constructor_id", "race_year").distinct()
 
 
 def teammate_components(results: DataFrame, races: DataFrame) -> DataFrame:
-    """One row per driver with an entry: its component (smallest driver id) and size."""
-    comp = connected_components(teammate_edges(results, races))
+    """One row per driver with an entry: its component (smallest driver id) and size.
+
+    A driver who never shared a team, or never had one, is a component alone.
+    """
+    members = teammate_memberships(results, races)
+    first = members.groupBy("constructor_id", "race_year").agg(F.min("driver_id").alias("first"))
+    links = members.join(first, ["constructor_id", "race_year"]).select("driver_id", "first")
+    found = connected_components(links, "driver_id", "first").withColumnRenamed("node", "driver_id")
+    comp = members.select("driver_id").distinct().join(found, "driver_id", "left")
+    comp = comp.select("driver_id", F.coalesce("component", "driver_id").alias("component"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select("driver_id", "component", "size")
 

@@ -1,5 +1,6 @@
 """Teammate components and Elo ratings against brute-force versions."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -26,9 +27,11 @@ def brute_components(rows):
 
     groups = {}
     for _, _, d, c, _, y, _ in rows:
-        if d is None or c is None:
+        if d is None:
             continue
         parent.setdefault(d, d)
+        if c is None:
+            continue
         groups.setdefault((c, y), []).append(d)
     for members in groups.values():
         for m in members[1:]:
@@ -106,3 +109,21 @@ def test_elo_chunked_equals_single_chunk(spark):
     for d in one:
         assert one[d][1] == many[d][1]
         assert np.isclose(one[d][0], many[d][0], rtol=1e-9)
+
+
+def test_long_chains_and_drivers_without_a_team(spark):
+    n = 300
+    results = [(2 * i + k, i, i + k, i) for i in range(n) for k in (0, 1)] + [(9000, 0, 5000, None)]
+    df = spark.createDataFrame(results, "result_id long, race_id long, driver_id long, constructor_id long")
+    races = spark.createDataFrame([(i, 2000) for i in range(n)], "race_id long, race_year int")
+    got = {r.driver_id: (r.component, r.size) for r in teammates.teammate_components(df, races).collect()}
+    assert got == {**{i: (0, n + 1) for i in range(n + 1)}, 5000: (5000, 1)}
+
+
+def test_undated_races_do_not_count(spark):
+    results = spark.createDataFrame(
+        [(1, 1, 1, 1), (2, 1, 2, 2), (3, 2, 1, 1), (4, 2, 3, 2), (5, 3, 4, 1)], "result_id long, race_id long, driver_id long, position int"
+    )
+    races = spark.createDataFrame([(1, dt.date(2000, 1, 1)), (2, None), (3, None)], "race_id long, race_date date")
+    got = {r.driver_id: (r.rating, r.races) for r in ratings.driver_elo_ratings(results, races).collect()}
+    assert got == {1: (1516.0, 1), 2: (1484.0, 1)}
