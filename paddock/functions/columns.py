@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 # A race start time is valid only as exactly HH:mm:ss with hour 00-23 and
 # minutes and seconds 00-59.
-START_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+START_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # A lap-time text is minutes, a colon, two-digit seconds, a dot and three digits.
-LAP_TEXT_PATTERN = r"^([0-9]+):([0-9]{2})\.([0-9]{3})$"
+LAP_TEXT_PATTERN = r"^([0-9]+):([0-9]{2})\.([0-9]{3})\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -84,10 +84,11 @@ def when_only(cond: Column, value) -> Column:
 
 
 def lap_text_ms(text: str | Column) -> Column:
-    """Milliseconds of a lap-time text such as ``1:27.452``; NULL for any other text."""
+    """Milliseconds of a lap-time text such as ``1:27.452``; NULL for any other text and past the INT range."""
     t = _col(text)
     valid = t.rlike(LAP_TEXT_PATTERN)
-    minutes = F.regexp_extract(t, LAP_TEXT_PATTERN, 1).try_cast("int")
+    minutes = F.regexp_extract(t, LAP_TEXT_PATTERN, 1).try_cast("bigint")
     seconds = F.regexp_extract(t, LAP_TEXT_PATTERN, 2).cast("int")
     millis = F.regexp_extract(t, LAP_TEXT_PATTERN, 3).cast("int")
-    return F.when(valid, minutes * 60000 + seconds * 1000 + millis)
+    total = F.try_add(F.try_multiply(minutes, F.lit(60000)), seconds * 1000 + millis)
+    return F.when(valid, total.try_cast("int"))

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.ranking import rank_all, semi_join, top_k_with_ties
+from paddock.operators.ranking import rank_all, top_k_with_ties
 from paddock.plans.rescoring import CALCULATED_RACE_RESULTS_SQL, build_scored
+from paddock.session import shared_dir
 
 DRIVER = ("driver_name", "total_races", "driver_rank")
 TEAM = ("team_name", "no_of_races", "team_rank")
@@ -60,10 +61,18 @@ def seasons(scored: DataFrame, entity, years: tuple[int, int] | None = None) ->
 
 def top_seasons(scored: DataFrame, entity, k: int, min_races: int) -> DataFrame:
     """Season figures, over all seasons, of the entities ranked in the top ``k``
-    (ties admitted). The threshold is not applied again per season."""
-    key, _, rank_name = entity
-    members = top_k_with_ties(ranked_for_cut(scored, entity, min_races), rank_name, k)
-    return seasons(semi_join(scored, members, key), entity)
+    (ties admitted). The threshold is not applied again per season.
+
+    The scored results are read once: all-time figures are sums of season figures.
+    """
+    key, count_name, rank_name = entity
+    shared_dir(scored.sparkSession)
+    per_season = seasons(scored, entity).checkpoint()
+    points, races = F.sum("total_points"), F.sum(count_name)
+    totals = per_season.groupBy(key).agg(races.alias(count_name), (points / races).alias("avg_points"))
+    members = top_k_with_ties(_cut_ranks(totals, entity, min_races), rank_name, k).select(F.col(key).alias("_member"))
+    # NULL names are one group, so they must match each other.
+    return per_season.join(members, F.col(key).eqNullSafe(F.col("_member")), "left_semi")
 
 
 def ranked_for_cut(scored: DataFrame, entity, min_races: int) -> DataFrame:
@@ -71,8 +80,12 @@ def ranked_for_cut(scored: DataFrame, entity, min_races: int) -> DataFrame:
     because the filter on the rank lets Spark keep only the best rows of each
     partition before the single-partition exchange."""
     key, count_name, rank_name = entity
-    totals = rescored_totals(scored, [key], count_name).where(F.col(count_name) >= min_races)
-    return totals.withColumn(rank_name, F.rank().over(Window.orderBy(F.col("avg_points").desc())))
+    return _cut_ranks(rescored_totals(scored, [key], count_name), entity, min_races)
+
+
+def _cut_ranks(totals: DataFrame, entity, min_races: int) -> DataFrame:
+    _, count_name, rank_name = entity
+    return totals.where(F.col(count_name) >= min_races).withColumn(rank_name, F.rank().over(Window.orderBy(F.col("avg_points").desc())))
 
 
 # Public report functions, one per report.

@@ -69,20 +69,20 @@ def lap_gaps_to_leader(lap_times: DataFrame) -> DataFrame:
     """Elapsed race time per car after each lap and its gap to the least elapsed
     time among cars with a row for that lap.
 
-    Copies are collapsed map-side; the running sum is a window per car and the
-    leader's time a second window per (race, lap), whose groups hold one row per
-    car.
+    Copies are collapsed map-side and the running sum is a window per car. The
+    leader's time is a minimum per (race, lap), combined before it is shuffled and
+    joined back, so a race with very many cars is never gathered in one task.
     """
     laps = distinct_laps(lap_times.select(*LAP_KEY, "milliseconds"))
     running = Window.partitionBy(*CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     elapsed = laps.withColumn("elapsed_ms", F.sum(F.col("milliseconds").cast("bigint")).over(running))
-    leader = Window.partitionBy("race_id", "lap")
-    return elapsed.select(
+    leader = elapsed.groupBy("race_id", "lap").agg(F.min("elapsed_ms").alias("leader_ms"))
+    return elapsed.join(leader, ["race_id", "lap"]).select(
         "race_id",
         "driver_id",
         "lap",
         "elapsed_ms",
-        (F.col("elapsed_ms") - F.min("elapsed_ms").over(leader)).alias("gap_ms"),
+        (F.col("elapsed_ms") - F.col("leader_ms")).alias("gap_ms"),
     )
 
 

@@ -1,7 +1,9 @@
 """Each pipeline step on its own against reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from paddock.functions.columns import lap_text_ms, race_start
 from paddock.plans import steps
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
@@ -52,3 +54,11 @@ def test_step_matches_reference_sql(spark, fn, sql):
 def test_load_stamp_is_one_value(spark):
     rows = steps.stamped_circuits(spark, sf_dir("0.01")).collect()
     assert len(rows) == 80 and len({r.ingestion_date for r in rows}) == 1
+
+
+def test_time_texts_never_stop_a_query(spark):
+    texts = ["1:27.452", "99999:00.000", "9" * 30 + ":00.000", "1:27.452\n", None]
+    rows = [(t, "13:10:00" if t == "1:27.452" else "13:10:00\n") for t in texts]
+    df = spark.createDataFrame(rows, "lap string, start string")
+    got = df.select(lap_text_ms("lap"), race_start(F.lit("2020-01-01"), "start").isNotNull()).collect()
+    assert [tuple(r) for r in got] == [(87452, True), *[(None, False)] * 4]
