@@ -113,7 +113,9 @@ def main(argv: list[str] | None = None) -> int:
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
-            df.show(20, truncate=False)
+            print("\t".join(df.columns))
+            for row in df.toLocalIterator():
+                print("\t".join("" if value is None else str(value) for value in row))
     elif args.command == "ingest-all":
         ingest_jobs.ingest_all(spark, args.raw_root, args.processed_root).show(truncate=False)
     else:

@@ -32,6 +32,10 @@ from paddock.sources.files import (
 )
 
 
+# Types of the columns by which processed datasets are partitioned.
+PARTITION_TYPES = {"race_year": "int", "race_id": "bigint"}
+
+
 def read_raw(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """Read one raw feed according to its declared layout."""
     if feed.layout == "csv_positional":
@@ -54,12 +58,12 @@ def raw_location(raw_root: str, name: str) -> str:
 def write_processed(df: DataFrame, path: str, partition_by: str | None) -> int:
     """Replace a processed dataset and return the number of rows written.
 
-    The count is observed on the write itself, so the data is read once.
+    The count is observed on the write itself, so the data is read once. It stands
+    after the shuffle: a task run again for a lost executor is then not counted twice.
     """
     obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer_df = cluster_for_write(observed, partition_by) if partition_by else observed
-    writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    clustered = cluster_for_write(df, partition_by) if partition_by else df
+    writer = clustered.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -136,7 +140,9 @@ def publish_database(
     spark: SparkSession, processed_root: str, database: str, location: str, drop_first: bool = False
 ) -> DataFrame:
     """Register the processed datasets as tables of a database at ``location``."""
-    return sink_publish_database(spark, processed_datasets(processed_root), database, location, drop_first)
+    return sink_publish_database(
+        spark, processed_datasets(processed_root), database, location, drop_first, PARTITION_TYPES
+    )
 
 
 def full_refresh(
@@ -156,7 +162,7 @@ def full_refresh(
     """
     at = load_time(at)
     loaded = {r["dataset"]: r["row_count"] for r in ingest_all(spark, raw_root, processed_root, at).collect()}
-    p = {name: scan_parquet(spark, path) for name, (path, _) in processed_datasets(processed_root).items()}
+    p = {name: FEEDS[name].read_processed(spark, path) for name, (path, _) in processed_datasets(processed_root).items()}
     pres = presentation_root.rstrip("/")
     rr_path = f"{pres}/race_results"
     counts = dict(loaded)
@@ -173,5 +179,5 @@ def full_refresh(
         counts[name] = write_processed(df, f"{pres}/{name}", None)
     datasets = processed_datasets(processed_root)
     datasets.update({name: (f"{pres}/{name}", None) for name in ["race_results", *outputs]})
-    sink_publish_database(spark, datasets, database, location).collect()
+    sink_publish_database(spark, datasets, database, location, partition_types=PARTITION_TYPES).collect()
     return spark.createDataFrame(list(counts.items()), "dataset string, row_count bigint")

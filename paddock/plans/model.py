@@ -11,7 +11,7 @@ Features (all from before the race):
 
 The model predicts the relative finishing order (order / field size), so races
 with very different fields train one model; it is scaled back by the field
-size. Pit-lane starts (grid 0) are left out of training as of scoring.
+size. A pit-lane start (grid 0) counts as the last slot of the field.
 
 "Earlier" frames are ranges over an integer race key that end before the
 current race, so an entry never sees its own race. Windows are per driver, per
@@ -53,13 +53,14 @@ def entry_features(results: DataFrame, races: DataFrame, qualifying: DataFrame)
     by_driver_season = Window.partitionBy("driver_id", "race_year").orderBy("race_key").rangeBetween(*before)
     by_team_season = Window.partitionBy("constructor_id", "race_year").orderBy("race_key").rangeBetween(*before)
     rel = F.col("position_order") / F.col("field_size")
+    slot = F.when(F.col("grid") > 0, F.col("grid")).otherwise(F.col("field_size"))
     return base.select(
         "result_id",
         "race_year",
         F.col("grid").cast("double").alias("grid"),
-        (F.coalesce(F.col("q_pos"), F.col("grid")) / F.col("field_size")).alias("quali_share"),
+        (F.coalesce(F.col("q_pos"), slot) / F.col("field_size")).alias("quali_share"),
         F.col("field_size").cast("double").alias("field_size"),
-        (F.col("grid") / F.col("field_size")).alias("grid_share"),
+        (slot / F.col("field_size")).alias("grid_share"),
         F.coalesce(F.avg(rel).over(by_driver), F.lit(0.5)).alias("driver_form"),
         F.coalesce(F.avg(rel).over(by_driver_season), F.avg(rel).over(by_driver), F.lit(0.5)).alias(
             "driver_season_form"
@@ -74,7 +75,7 @@ def finish_position_model(
 ) -> DataFrame:
     """Train on seasons before ``first_scored_season``; score later entries with grid > 0."""
     feats = entry_features(results, races, qualifying)
-    train = feats.where((F.col("race_year") < first_scored_season) & (F.col("grid") > 0))
+    train = feats.where(F.col("race_year") < first_scored_season)
     score = feats.where((F.col("race_year") >= first_scored_season) & (F.col("grid") > 0))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     reg = LinearRegression(featuresCol="features", labelCol="label", loss="huber", epsilon=1.1, maxIter=200)

@@ -159,6 +159,22 @@ class Feed:
     def output_columns(self) -> list[str]:
         return [n for n, _ in self.columns] + ["ingestion_date"]
 
+    def output_schema(self, spark: SparkSession) -> StructType:
+        """Names and types of the processed columns."""
+        schema = self.raw_schema
+        if self.layout == "csv_header":
+            names = StructType.fromDDL(schema).names if isinstance(schema, str) else schema.names
+            schema = StructType([StructField(name, StringType()) for name in names])
+        return self.normalize(spark.createDataFrame([], schema)).schema
+
+    def read_processed(self, spark: SparkSession, path: str) -> DataFrame:
+        """The processed dataset at ``path`` with its declared types and column order.
+
+        Without a declared schema, Spark guesses a partition column's type from
+        directory names, which turns a BIGINT id into an INT.
+        """
+        return spark.read.schema(self.output_schema(spark)).parquet(path).select(*self.output_columns)
+
     def normalize(self, raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
         """Select the processed columns from a raw-shaped DataFrame in one projection."""
         exprs = [fn(raw).alias(n) for n, fn in self.columns]
