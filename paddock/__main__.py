@@ -5,8 +5,8 @@
     python -m paddock ingest-all /data/raw /data/processed
     python -m paddock full-refresh /data/raw /data/processed /data/presentation f1 /data/warehouse/f1
 
-``run`` writes the job's result as Parquet to ``--out`` (or prints the first
-rows when no output is given). Session settings come from the usual Spark
+``run`` writes the job's result as Parquet to ``--out`` (or prints every
+row, tab-separated, when no output is given). Session settings come from the usual Spark
 configuration (``spark-submit --conf`` or ``spark-defaults.conf``).
 """
 
@@ -18,7 +18,9 @@ import sys
 from paddock.ingest import jobs as ingest_jobs
 from paddock.plans import (
     careers,
+    championships,
     dominance,
+    history,
     laps,
     loads,
     model,
@@ -82,6 +84,12 @@ JOBS = {
     "incremental_load": loads.run_incremental_load,
     "upsert_results": loads.run_upsert_results,
     "amended_driver_standings": loads.run_amended_driver_standings,
+    "retirement_reasons": careers.run_retirement_reasons,
+    "championship_table": championships.run_championship_table,
+    "championship_decider": championships.run_championship_decider,
+    "results_history": history.run_results_history,
+    "race_documents": history.run_race_documents,
+    "safety_car_periods": laps.run_safety_car_periods,
     "driver_elo_ratings": ratings.run_driver_elo_ratings,
     "teammate_components": teammates.run_teammate_components,
     "finish_position_model": model.run_finish_position_model,

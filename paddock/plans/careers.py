@@ -181,6 +181,18 @@ def retirement_rates(results: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
+def retirement_reasons(results: DataFrame, races: DataFrame, status: DataFrame) -> DataFrame:
+    """Unclassified entries per season and finish status text, and their share of the season's.
+
+    ``results`` carries the status code; unknown codes together are the reason NULL.
+    """
+    e = entries(results.where(F.col("position").isNull()).select("result_id", "race_id", "status_id"))
+    named = e.join(races.select("race_id", "race_year"), "race_id").join(status, "status_id", "left")
+    counts = named.groupBy("race_year", F.col("status").alias("reason")).agg(F.count(F.lit(1)).alias("entries"))
+    season = F.sum("entries").over(Window.partitionBy("race_year"))
+    return counts.select("race_year", "reason", "entries", (F.col("entries") / season).alias("share"))
+
+
 def winner_margins(results: DataFrame, races: DataFrame) -> DataFrame:
     """Winning margin of every race with a single winner, in milliseconds.
 
@@ -365,6 +377,14 @@ def run_nationality_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nationality_wins(results, races, drivers)
 
 
+def run_retirement_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    results = read_feed(spark, tables_dir, "results").select(
+        F.col("resultId").alias("result_id"), F.col("raceId").alias("race_id"), "position", F.col("statusId").alias("status_id")
+    )
+    status = read_feed(spark, tables_dir, "status").select(F.col("statusId").alias("status_id"), "status")
+    return retirement_reasons(results, processed(spark, tables_dir, "races"), status)
+
+
 def run_retirement_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     results, races = _feeds(spark, tables_dir, "results", "races")
     return retirement_rates(results, races)
@@ -424,6 +444,12 @@ FROM e LEFT JOIN races ra ON e.raceId = ra.raceId LEFT JOIN constructors c ON e.
 GROUP BY e.constructorId
 """
 
+RETIREMENT_REASONS_SQL = """
+WITH e AS (SELECT DISTINCT resultId, raceId, statusId FROM results WHERE position IS NULL)
+SELECT year AS race_year, status AS reason, count(*) AS entries, count(*) / sum(count(*)) OVER (PARTITION BY year) AS share
+FROM e JOIN races USING (raceId) LEFT JOIN status USING (statusId) GROUP BY year, status
+"""
+
 STANDINGS_PROGRESSION_SQL = f"""
 WITH {_ENTRIES},
 pr AS (

@@ -86,6 +86,32 @@ def lap_gaps_to_leader(lap_times: DataFrame) -> DataFrame:
     )
 
 
+def safety_car_periods(lap_times: DataFrame, factor: float = 1.25) -> DataFrame:
+    """Runs of laps on which the field's median time was at least ``factor`` times the race's median.
+
+    Exact medians come from counts per distinct lap time, so no lap rows of a race are
+    gathered; the runs are found among its lap numbers alone.
+    """
+    laps = distinct_laps(lap_times.select(*LAP_KEY, "milliseconds"))
+    race = laps.groupBy("race_id").agg(F.median("milliseconds").alias("race_ms"))
+    field = laps.groupBy("race_id", "lap").agg(F.median("milliseconds").alias("lap_ms"))
+    slow = field.join(race, "race_id").where(F.col("lap_ms") >= F.col("race_ms") * factor)
+    # Lap number and place in line grow alike along a run.
+    run = F.col("lap") - F.row_number().over(Window.partitionBy("race_id").orderBy("lap"))
+    period = slow.select("race_id", "lap", run.alias("run"))
+    return (
+        laps.join(period, ["race_id", "lap"])
+        .groupBy("race_id", "run")
+        .agg(
+            F.min("lap").alias("first_lap"),
+            F.max("lap").alias("last_lap"),
+            F.count_distinct("driver_id").alias("cars"),
+            F.median("milliseconds").alias("median_ms"),
+        )
+        .select("race_id", "first_lap", "last_lap", (F.col("last_lap") - F.col("first_lap") + 1).alias("laps"), "cars", "median_ms")
+    )
+
+
 def stint_summary(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Split each car's race at its pit stops and summarise every stint.
 
@@ -165,6 +191,10 @@ def run_lap_gaps_to_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lap_gaps_to_leader(processed(spark, tables_dir, "lap_times"))
 
 
+def run_safety_car_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return safety_car_periods(processed(spark, tables_dir, "lap_times"))
+
+
 def run_stint_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stint_summary(processed(spark, tables_dir, "lap_times"), processed(spark, tables_dir, "pit_stops"))
 
@@ -211,6 +241,16 @@ e AS (
 SELECT *, elapsed_ms - min(elapsed_ms) OVER (PARTITION BY race_id, lap) AS gap_ms FROM e
 """
 
+SAFETY_CAR_PERIODS_SQL = """
+WITH l AS (SELECT DISTINCT raceId, driverId, lap, milliseconds FROM lap_times),
+r AS (SELECT raceId, median(milliseconds) AS race_ms FROM l GROUP BY raceId),
+s AS (SELECT raceId, lap, median(milliseconds) AS lap_ms FROM l GROUP BY raceId, lap),
+p AS (SELECT raceId, lap, lap - row_number() OVER (PARTITION BY raceId ORDER BY lap) AS run FROM s JOIN r USING (raceId) WHERE lap_ms >= 1.25 * race_ms)
+SELECT raceId AS race_id, min(lap) AS first_lap, max(lap) AS last_lap, max(lap) - min(lap) + 1 AS laps,
+       count(DISTINCT driverId) AS cars, median(milliseconds) AS median_ms
+FROM l JOIN p USING (raceId, lap) GROUP BY raceId, run
+"""
+
 STINT_SUMMARY_SQL = f"""
 WITH {_LAPS},
 s AS (SELECT DISTINCT raceId, driverId, stop, lap FROM pit_stops),

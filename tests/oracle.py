@@ -17,6 +17,8 @@ FEED_TABLES = (
     "qualifying",
     "pit_stops",
     "lap_times",
+    "status",
+    "sprint_results",
 )
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from paddock.plans import careers, laps, pits, qualifying, quality
+from paddock.plans import careers, championships, history, laps, pits, qualifying, quality
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -32,6 +32,11 @@ CASES = [
     (qualifying.run_qualifying_head_to_head, qualifying.QUALIFYING_HEAD_TO_HEAD_SQL),
     (careers.run_driver_team_moves, careers.DRIVER_TEAM_MOVES_SQL),
     (pits.run_pit_stop_position_change, pits.PIT_STOP_POSITION_CHANGE_SQL),
+    (careers.run_retirement_reasons, careers.RETIREMENT_REASONS_SQL),
+    (laps.run_safety_car_periods, laps.SAFETY_CAR_PERIODS_SQL),
+    (championships.run_championship_table, championships.CHAMPIONSHIP_TABLE_SQL),
+    (championships.run_championship_decider, championships.CHAMPIONSHIP_DECIDER_SQL),
+    (history.run_results_history, history.RESULTS_HISTORY_SQL),
     (quality.run_feed_orphan_report, quality.FEED_ORPHAN_REPORT_SQL),
     (quality.run_duplicate_lines_report, quality.DUPLICATE_LINES_REPORT_SQL),
     (quality.run_quarantine_results, quality.QUARANTINE_RESULTS_SQL),
@@ -46,3 +51,13 @@ def test_matches_reference_sql(spark, fn, sql, sf):
     want = rows_of_sql(duck(tables), sql)
     assert len(want) > 0
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("sf", ["0.01", "odd"])
+def test_race_documents_hold_every_entry_in_order(spark, sf):
+    tables = sf_dir(sf) if sf != "odd" else f"{sf_dir('0.01')}/../odd"
+    documents = history.run_race_documents(spark, tables)
+    assert documents.where("classification IS NULL").count() == 0
+    head = [c for c in documents.columns if c != "classification"]
+    flat = documents.selectExpr(*head, "posexplode_outer(classification) AS (at, entry)").select(*head, "at", "entry.*")
+    assert_same_rows(rows_of_spark(flat), rows_of_sql(duck(tables), history.RACE_DOCUMENT_ENTRIES_SQL))
