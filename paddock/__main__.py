@@ -24,6 +24,7 @@ from paddock.plans import (
     laps,
     loads,
     model,
+    pace,
     pits,
     qualifying,
     quality,
@@ -93,6 +94,7 @@ JOBS = {
     "driver_elo_ratings": ratings.run_driver_elo_ratings,
     "teammate_components": teammates.run_teammate_components,
     "finish_position_model": model.run_finish_position_model,
+    "driver_car_pace": pace.run_driver_car_pace,
 }
 
 
