@@ -1,10 +1,12 @@
 """Standings, rescoring and dominance reports against reference SQL at sf0.01."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from paddock.plans import dominance, rescoring, standings
 from paddock.plans.race_results import RACE_RESULTS_COLUMNS, build_race_results
+from paddock.sinks.catalog import ensure_database
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -76,4 +78,20 @@ def test_constructor_totals_match_driver_totals(spark, tables):
 def test_constructor_standings_one_season(spark, tables):
     rr = build_race_results(spark, tables)
     one = standings.constructor_standings(rr, 2000)
-    assert one.select("race_year").distinct().collect() in ([], [(2000,)])
+    assert [tuple(r) for r in one.select("race_year").distinct().collect()] == [(2000,)]
+
+
+def test_storing_rescored_results_again_fails_unless_replaced(spark, scratch):
+    ensure_database(spark, "paddock_rescored", f"{scratch}/warehouse")
+    rows = spark.createDataFrame([(1,), (2,)], "calculated_points int")
+    rescoring.store_calculated_race_results(rows, "paddock_rescored.t")
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        rescoring.store_calculated_race_results(rows, "paddock_rescored.t")
+    assert rescoring.store_calculated_race_results(rows.limit(1), "paddock_rescored.t", replace=True).count() == 1
+
+
+def test_a_null_name_stays_among_the_top(spark):
+    rows = [(2000 + i % 2, name, "t", 1.0, 1, score) for name, score in ((None, 10), ("a", 9), ("b", 1)) for i in range(60)]
+    scored = spark.createDataFrame(rows, "race_year int, driver_name string, team_name string, points float, position int, calculated_points int")
+    top = dominance.top_driver_seasons(scored, k=2).collect()
+    assert [(r.race_year, r.driver_name, r.total_races) for r in top] == [(2000, None, 30), (2000, "a", 30), (2001, None, 30), (2001, "a", 30)]
