@@ -11,8 +11,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.text import plain_words, with_ids
-from paddock.session import feed_path
+from paddock.llm.text import plain_words, small_batches, with_ids
+from paddock.session import feed_path, shared_dir
 
 MAX_EDIT_SHARE = 0.1
 MIN_WORDS = 8
@@ -173,7 +173,10 @@ def benchmark_passages(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without a benchmark passage, with their own columns; rows without a key stay."""
-    return with_ids(docs, benchmark_passages(docs, benchmark, key, text).select(key).distinct(), key, "left_anti")
+    shared_dir(docs.sparkSession)
+    with small_batches(docs.sparkSession):
+        found = benchmark_passages(docs, benchmark, key, text).select(key).distinct().checkpoint()
+    return with_ids(docs, found, key, "left_anti")
 
 
 def run_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.text import LOWER_ASCII, utf8, with_ids
+from paddock.llm.text import LOWER_ASCII, small_batches, utf8, with_ids
 from paddock.operators.graph import connected_components
 from paddock.session import feed_path, shared_dir
 
@@ -92,7 +92,8 @@ def near_duplicate_groups(
     group of its text, but its missing key never names one. An empty table gives no rows.
     """
     shared_dir(docs.sparkSession)
-    prints = fingerprints(docs, key, text, shingle).checkpoint()
+    with small_batches(docs.sparkSession):
+        prints = fingerprints(docs, key, text, shingle).checkpoint()
     distinct = prints.groupBy("fp").agg(F.min(key).alias("first")).checkpoint()
     groups = connected_components(linked_fingerprints(distinct.select("fp"), max_distance))
     member = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.session import run_dir
@@ -40,6 +43,21 @@ def with_ids(docs: DataFrame, ids: DataFrame, key: str, how: str = "left_semi")
     return chosen.unionByName(docs.where(F.col(key).isNull()))
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Send Python tasks fewer rows at once: ten thousand texts, the usual batch, fill much of a small executor.
+
+    Holds for jobs that run inside the block; the session's own setting is restored.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """The rows written to a new Parquet table in the shared folder: smaller than a checkpoint, and read by column."""
     path = f"{run_dir(rows.sparkSession, name)}/rows.parquet"
