@@ -19,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.text import stored, utf8
+from paddock.llm.text import small_batches, stored, utf8
 from paddock.session import feed_path, shared_dir
 
 WINDOW = 50
@@ -182,7 +182,8 @@ def drop_copied_passages(docs: DataFrame, key: str = "doc_id", text: str = "text
     shared_dir(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.hash(text).alias("text_hash"), utf8(F.col(text)).alias("text"))
     packed = rows.withColumn("text", F.pandas_udf(_pack, "binary")("text"))
-    spans = copied_spans(rows, packed, window)
+    with small_batches(docs.sparkSession):
+        spans = copied_spans(rows, packed, window)
     kind = "text string, n_words long, n_removed long, spans array<struct<start:int,end:int>>"
     kept = F.pandas_udf(_without, kind)("text", "starts", "ends")
     return packed.join(spans, ["doc", "text_hash"], "left").select(F.col("doc").alias(key), kept.alias("kept")).select(key, "kept.*")
