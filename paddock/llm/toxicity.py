@@ -95,8 +95,10 @@ def fit_toxicity(
         return constant
     names = [str(r.term) for r in telling]
     vectors = CountVectorizerModel.from_vocabulary(names, inputCol="names", outputCol="features", minTF=1.0)
-    training = vectors.transform(rows.select("label", F.col("terms").cast("array<string>").alias("names"))).select("label", "features")
-    machine = FMClassifier(factorSize=FACTORS, maxIter=200, stepSize=0.1, initStd=0.05, seed=7).fit(training.coalesce(8).cache())
+    named = rows.select("label", F.col("terms").cast("array<string>").alias("names"))
+    training = vectors.transform(named).select("label", "features").coalesce(8).cache()
+    machine = FMClassifier(factorSize=FACTORS, maxIter=200, stepSize=0.1, initStd=0.05, seed=7).fit(training)
+    training.unpersist()
     return ToxicityModel(
         {int(name): i for i, name in enumerate(names)}, float(machine.intercept), machine.linear.toArray(), machine.factors.toArray()
     )
