@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paddock.session import feed_path, shared_dir
 
 MAX_SHARE = 0.1
-MIN_PAGES = 10
+MIN_PAGES = 2  # a line on one page only is that page's own, however small the site
 
 # Elements that end a line of a web page, and those whose content is not text.
 BLOCK_TAGS = r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"

@@ -38,6 +38,15 @@ def test_lines_match_brute_force(spark):
     assert line_dedup.drop_boilerplate(docs.limit(0), "source", "text").count() == 0
 
 
+def test_share_decides_on_small_sites(spark):
+    rows = [(site * 100 + i, f"site {site}", f"menu\nown {site} {i}" + "\nseldom" * (i < 2)) for site in (1, 2, 3, 9, 24) for i in range(site)]
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, site string, text string"), "site", "text").collect()
+    for r in got:
+        site, i = divmod(r.doc_id, 100)
+        want = ["menu"] * (site == 1) + [f"own {site} {i}"] + ["seldom"] * (i < 2 and site in (1, 24))
+        assert r.text.split("\n") == want
+
+
 def test_page_text_and_host(spark):
     html = "<head><style>p{}</style><title>T &amp; x</title></head><body><ul><li><a href='/a'>one</a><li>two</ul><p>a <b>bold</b>\nword<br>end</p><script>x='</p>'</script>"
     df = spark.createDataFrame([(html, "http://WWW.A.com?x://b"), (None, None), ("", "no scheme")], "html string, url string")
