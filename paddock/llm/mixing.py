@@ -12,7 +12,6 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 BUCKET_BITS = 12
 LEVELS = 3  # 36 bits of hash tell documents of a source apart
-TOP_UPS = 2
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -79,6 +78,37 @@ def _thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     return state.select("source", F.col("prefix").alias("below"), "left")
 
 
+def _fitting(free: DataFrame, left: DataFrame) -> DataFrame:
+    """(source, hash) of free documents that fill what is ``left`` of each source's budget until no other fits.
+
+    Goes through the sizes from the largest down and takes as many documents of each as
+    fit. What is left only shrinks, so no size passed fits again. Of documents of one size
+    those with the lowest hashes are taken. ``left`` is less than one document, which
+    bounds the sizes to go through.
+    """
+    units = (
+        _joined(free, left)
+        .where(F.col("size") <= F.col("left"))
+        .groupBy("source", "left", "hash")
+        .agg(F.sum("size").alias("size"))
+        .where(F.col("size") <= F.col("left"))
+        .checkpoint()
+    )
+    sizes = units.groupBy("source", "left", "size").count().groupBy("source", "left").agg(F.sort_array(F.collect_list(F.struct("size", "count")), asc=False).alias("sizes"))
+
+    def take(state: Column, one: Column) -> Column:
+        used = F.least(one["count"], F.floor(state["open"] / one["size"])) * one["size"]
+        takes = F.array_append(state["takes"], F.struct(one["size"].alias("size"), used.cast("double").alias("budget")))
+        return F.struct((state["open"] - used).alias("open"), F.when(used > 0, takes).otherwise(state["takes"]).alias("takes"))
+
+    start = F.struct(F.col("left").alias("open"), F.array().cast("array<struct<size:bigint,budget:double>>").alias("takes"))
+    takes = sizes.select("source", F.inline(F.aggregate("sizes", start, take, lambda state: state["takes"])))
+    of_size = F.struct("source", "size").alias("source")
+    by_size = units.select(of_size, "hash", "size")
+    found = _thresholds(by_size, takes.select(of_size, "budget").checkpoint())
+    return _joined(by_size, found).where(F.col("hash") < F.col("below")).select("source.source", "hash")
+
+
 def mix_sources(
     docs: DataFrame,
     key: str = "doc_id",
@@ -92,7 +122,7 @@ def mix_sources(
     A source whose target is a whole number of times its size repeats every document so
     often. What is left is a budget for one more copy of some documents: those whose hash
     lies under a threshold. The document at the threshold may be a long one, so what it
-    leaves open is filled again, by documents of at most half that size, ``TOP_UPS`` times.
+    leaves open is filled with others, the largest first, until none of the source fits.
     Hashes come from the key and the text alone, so reruns agree.
 
     Null texts have size 0; null is a source of its own; repeated rows have the same hash
@@ -112,21 +142,13 @@ def mix_sources(
         "target",
         "source_size",
     ).select("source", "full", (F.col("target") - F.col("full") * F.col("source_size")).alias("budget"))
-    chosen = rows.withColumn("extra", F.lit(False))
-    left = budgets.select("source", "budget", F.lit(None).cast("double").alias("most"))
-    for _ in range(1 + TOP_UPS):
-        free = _joined(chosen.where(~F.col("extra") & (F.col("size") > 0)), left).where(F.col("size") <= F.coalesce("most", "size"))
-        found = _thresholds(free.select("source", "hash", "size"), left).checkpoint()
-        limits = left.select("source", "most").join(
-            found.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")), "left"
-        )
-        taken = (F.col("size") <= F.coalesce("most", "size")) & (F.col("hash") < F.col("below"))
-        chosen = (
-            _joined(chosen, limits.select("source", "most", "below"))
-            .select("key", "source", "size", "hash", (F.col("extra") | F.coalesce(taken, F.lit(False))).alias("extra"))
-            .checkpoint()
-        )
-        left = found.select("source", F.col("left").alias("budget"), (F.col("left") / 2).alias("most"))
+    found = _thresholds(rows.where(F.col("size") > 0).select("source", "hash", "size"), budgets).checkpoint()
+    under = F.coalesce(F.col("hash") < F.col("below"), F.lit(False))
+    chosen = _joined(rows, found.select("source", "below")).select("key", "source", "size", "hash", under.alias("under")).checkpoint()
+    free = chosen.where(~F.col("under") & (F.col("size") > 0)).select("source", "hash", "size")
+    added = _fitting(free, found.select("source", "left")).select(F.col("source").alias("s"), F.col("hash").alias("h"))
+    chosen = chosen.join(added, F.col("source").eqNullSafe(F.col("s")) & (F.col("hash") == F.col("h")), "left")
+    chosen = chosen.select("key", "source", "size", "hash", (F.col("under") | F.col("h").isNotNull()).alias("extra"))
     sources = targets.join(budgets.select(F.col("source").alias("s"), "full"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     return _joined(chosen, sources).select(
         F.col("key").alias(key),

@@ -55,6 +55,27 @@ def test_sources_meet_their_targets(spark, tmp_path):
     assert sorted(map(str, got)) == sorted(map(str, mixing.run_mixed_documents(spark, str(tmp_path)).collect()))
 
 
+def test_no_document_left_out_would_fit(spark):
+    # Sources a0, a1, ... have 800 words to fill, from documents of 1000 and 600.
+    rows = [(i, "w " * n, f"{s}{i}") for i in range(8) for s, n in (("a", 1000), ("a", 600), ("b", 1600))]
+    names = {s: f"{i:02}" for i, s in enumerate(sorted({s for _, _, s in rows}, key=lambda s: (s[1:], s)))}
+    docs = spark.createDataFrame([(k, t, names[s]) for k, t, s in rows], "doc_id long, text string, source string")
+    got = [r for r in mixing.mix_sources(docs, weights=(1.0, 3.0)).collect() if r.target == 800]
+    assert sorted((r.size, r.repeats) for r in got) == [(600, 1)] * 8 + [(1000, 0)] * 8
+
+    docs = spark.createDataFrame([*documents(random.Random(4)), *[(6000, "copied " * 5, "d")] * 9], "doc_id long, text string, source string")
+    sources = {}
+    for r in mixing.mix_sources(docs).where("size > 0").collect():
+        sources.setdefault(r.source, []).append(r)
+    for rows in sources.values():
+        left = rows[0].target - sum(r.size * r.repeats for r in rows)
+        units = {}
+        for r in rows:
+            if r.repeats == rows[0].target // rows[0].source_size:
+                units[r.hash] = units.get(r.hash, 0) + r.size
+        assert left > -1e-6 and all(size > left for size in units.values())
+
+
 def test_empty_table_and_clashing_names(spark):
     schema = "doc_id long, text string, source string, size string, hash int, target int"
     assert mixing.mix_sources(spark.createDataFrame([], schema)).count() == 0
