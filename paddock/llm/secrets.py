@@ -49,8 +49,11 @@ SENSITIVE = {
 }
 # Values that stand for a secret without being one.
 PLACEHOLDER = re.compile(r"(?i)x{4,}|\*{3,}|<.*>|.*(example|changeme|placeholder|your[_-]).*|none|null|true|false")
+# A private key in PEM form, with line breaks as such or escaped, is a secret under any name.
+PRIVATE_KEY = re.compile(r"(?s)\s*-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----.")
 MIN_LITERAL = 8
 THRESHOLD = 0.5
+STRONG_NAME = 0.9  # from here on a value may hold blanks, as passphrases do; under weaker names that is prose
 
 
 def name_score(name: str) -> float:
@@ -61,13 +64,23 @@ def name_score(name: str) -> float:
 
 def literal_score(literal: str) -> float:
     """0 to 1: how much a value looks like a secret, by its length and the variety of its characters."""
-    if len(literal) < MIN_LITERAL or PLACEHOLDER.fullmatch(literal) or re.search(r"\s", literal):
+    if len(literal) < MIN_LITERAL or PLACEHOLDER.fullmatch(literal):
         return 0.0
     counts = Counter(literal)
     bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values())
     return min(1.0, bits / 3)
 
 
+def is_secret(name: str, literal: str) -> bool:
+    """Whether a value assigned to this name is taken for a secret."""
+    if PRIVATE_KEY.match(literal):
+        return True
+    named = name_score(name)
+    if named < THRESHOLD or (named < STRONG_NAME and re.search(r"\s", literal)):
+        return False
+    return named * literal_score(literal) >= THRESHOLD
+
+
 def assigned_secrets(text: str) -> set[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names.
 
@@ -85,7 +98,7 @@ def assigned_secrets(text: str) -> set[tuple[int, int]]:
             # An unknown bare word is itself the value; an unknown $NAME has its value elsewhere.
             start, end = constants.get(named[1], (start, end) if pair[kind][0] != "$" else (start, start))
         constants[pair["name"]] = (start, end)
-        if name_score(pair["name"]) * literal_score(text[start:end]) >= THRESHOLD:
+        if is_secret(pair["name"], text[start:end]):
             found.add((start, end))
     return found
 
