@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -61,6 +62,7 @@ OTHER = [
 ]
 UNKNOWN = "unknown"
 FAMILIES = (UNKNOWN, *NOTICES)
+LONGEST = max(len(re.findall(r"\w+", s)) for sentences in NOTICES.values() for s in sentences)
 
 SAMPLE_DOCUMENTS = 200
 VARIANTS = 24  # copies of each sentence with some words left out, for training and calibration
@@ -68,9 +70,16 @@ MIN_PROBABILITY = 0.5
 MIN_SHARE = 0.6
 
 
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
 def word_pairs(text: Column) -> Column:
     """Neighbouring words of a text in lower case, punctuation left out."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return _pairs(_words(text))
+
+
+def _pairs(words: Column) -> Column:
     return F.zip_with(words, F.slice(words, 2, 1_000_000_000), lambda a, b: F.when(b.isNotNull(), F.concat_ws(" ", a, b)))
 
 
@@ -136,22 +145,72 @@ def fit_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Li
     )
 
 
+def _spans(docs: DataFrame, known: list[str], least: int, key: str, text: str) -> DataFrame:
+    """(key, first, last, hits): lines, alone and joined with those after them, that hold at least ``least`` known pairs.
+
+    Lines are joined up to the next one without words, and as long as those between the
+    first and the last have no more words than the longest notice.
+    """
+    words = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.transform(F.split(text, "\n"), _words).alias("words"))
+
+    def marked(line: Column, i: Column) -> Column:
+        # The pair across the line's end counts only where the next line is joined.
+        across = F.concat(F.slice(line, -1, 1), F.slice(F.coalesce(F.get("words", i + 1), F.array().cast("array<string>")), 1, 1))
+        return F.struct(
+            F.array_distinct(F.filter(_pairs(line), lambda p: p.isin(known))).alias("own"),
+            F.filter(_pairs(across), lambda p: p.isin(known)).alias("across"),
+            F.size(line).alias("n"),
+        )
+
+    def hits(lines: Column) -> Column:
+        inner = F.slice(lines, 1, F.size(lines) - 1)
+        return F.array_distinct(F.concat(F.flatten(F.transform(lines, lambda x: x["own"])), F.flatten(F.transform(inner, lambda x: x["across"]))))
+
+    lines = words.select("key", F.transform("words", marked).alias("lines"))
+    reach = lambda i: F.slice("lines", i + 1, LONGEST + 2)
+    begins = lambda i: F.size(F.get("lines", i)["own"]) + F.size(F.get("lines", i)["across"]) > 0
+    starts = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.when(begins(i), F.size(hits(reach(i))) >= least).otherwise(False))
+    starts = F.transform(starts, lambda i: F.struct(i.alias("first"), reach(i).alias("lines")))
+    # Stored, as a filter on the exploded rows would otherwise work out every line anew for each line.
+    starts = lines.select("key", starts.alias("starts")).checkpoint().select("key", F.inline("starts"))
+
+    def joins(more: Column) -> Column:
+        between = F.aggregate(F.slice("lines", 2, F.greatest(more - 1, F.lit(0))), F.lit(0), lambda n, x: n + x["n"])
+        return F.forall(F.slice("lines", 1, more + 1), lambda x: x["n"] > 0) & (between <= LONGEST)
+
+    ends = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), joins)
+    joined = starts.select("key", "first", "lines", F.explode(ends).alias("more"))
+    found = joined.select("key", "first", (F.col("first") + F.col("more")).alias("last"), hits(F.slice("lines", F.lit(1), F.col("more") + 1)).alias("hits"))
+    return found.where(F.size("hits") >= least)
+
+
+def _apart(spans: DataFrame) -> DataFrame:
+    """Of spans that overlap, the single lines, then those with the largest share of a notice, then the shortest."""
+    order = F.struct((F.col("last") > F.col("first")).alias("joined"), (-F.col("share")).alias("less"), (F.col("last") - F.col("first")).alias("more"), "first", "last", "family", "probability", "share")
+    listed = spans.groupBy("key").agg(F.array_sort(F.collect_list(order)).alias("spans"))
+
+    def add(taken: Column, one: Column) -> Column:
+        overlaps = F.exists(taken, lambda t: (t["first"] <= one["last"]) & (one["first"] <= t["last"]))
+        return F.when(overlaps, taken).otherwise(F.array_append(taken, one))
+
+    return listed.select("key", F.inline(F.aggregate("spans", F.slice("spans", 1, 0), add)))
+
+
 def licence_notices(docs: DataFrame, model: LicenceModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, paragraph, family, probability, notice_share) for every paragraph that grants a known licence.
 
-    A paragraph is a line, numbered from 0. It counts if the classifier prefers its family
+    A paragraph is a line, numbered from 0, or several that a notice is wrapped over, with
+    the number of the first. It counts if the classifier prefers its family
     to all others and to the unknown class with MIN_PROBABILITY, and if it has MIN_SHARE of
     the word pairs of one of the family's notices. Null and empty texts grant nothing,
     repeated rows count once, and an empty table gives no rows.
     """
-    lines = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("paragraph", "line"))
     # A confirmed paragraph has at least this many known pairs.
     least = min(math.ceil(MIN_SHARE * size) for _, size in model.sizes)
-    hits = F.array_distinct(F.filter(word_pairs(F.col("line")), lambda p: p.isin(model.known)))
-    pairs = lines.select("key", "paragraph", hits.alias("hits")).where(F.size("hits") >= least).select("key", "paragraph", F.explode("hits").alias("pair")).distinct()
+    pairs = _spans(docs, model.known, least, key, text).select("key", "first", "last", F.explode("hits").alias("pair")).distinct()
     scores = [F.sum(F.get("weights", F.lit(k))).alias(f"w{k}") for k in range(len(FAMILIES))]
     shared = [F.count_if(F.array_contains("notices", n)).alias(f"n{n}") for n in range(len(model.sizes))]
-    sums = pairs.join(F.broadcast(model.pairs), "pair").groupBy("key", "paragraph").agg(*scores, *shared)
+    sums = pairs.join(F.broadcast(model.pairs), "pair").groupBy("key", "first", "last").agg(*scores, *shared)
     ranked = F.array_max(
         F.array(
             *[
@@ -165,11 +224,12 @@ def licence_notices(docs: DataFrame, model: LicenceModel, key: str = "doc_id", t
             ]
         )
     )
-    best = sums.select("key", "paragraph", ranked.alias("best"), (F.col("w0") + model.intercepts[0]).alias("none"))
+    best = sums.select("key", "first", "last", ranked.alias("best"), (F.col("w0") + model.intercepts[0]).alias("none"))
     probability = 1 / (1 + F.exp(-(model.slope * (F.col("best.score") - F.col("none")) + model.offset)))
-    return best.select(
-        F.col("key").alias(key), "paragraph", "best.family", probability.alias("probability"), F.col("best.share").alias("notice_share")
-    ).where((F.col("probability") >= MIN_PROBABILITY) & (F.col("notice_share") >= MIN_SHARE))
+    granted = best.select("key", "first", "last", "best.family", probability.alias("probability"), "best.share").where(
+        (F.col("probability") >= MIN_PROBABILITY) & (F.col("share") >= MIN_SHARE)
+    )
+    return _apart(granted).select(F.col("key").alias(key), F.col("first").alias("paragraph"), "family", "probability", F.col("share").alias("notice_share"))
 
 
 def run_document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,25 @@ def test_notices_and_odd_rows(spark):
     assert licences.licence_notices(docs.limit(0), licences.fit_licences(docs.limit(0))).count() == 0
 
 
+def test_notices_wrapped_over_lines(spark):
+    header = """# Copyright of the authors of {0}
+#
+# {0} is part of the tools.
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {1}General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    kinds = {1: ("gpl", ""), 2: ("lgpl", "Lesser "), 3: ("agpl", "Affero ")}
+    texts = {k: header.format("x", name) for k, (_, name) in kinds.items()}
+    texts[4] = texts[1] + "\n" + texts[1] + "\nReleased under the MIT License"
+    texts[5] = "This program is free software: you can redistribute\n\nit and/or modify it under the terms of the GNU"
+    texts[6] = texts[3].replace("# ", "").replace(" ", "\n")
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {(r.doc_id, r.paragraph, r.family) for r in licences.licence_notices(docs, licences.fit_licences(docs)).collect()}
+    assert {x for x in got if x[0] < 6} == {*((k, 3, f) for k, (f, _) in kinds.items()), (4, 3, "gpl"), (4, 10, "gpl"), (4, 14, "mit")}
+    assert [f for k, _, f in got if k == 6] == ["agpl"]
+
+
 def test_notices_in_sample_documents(spark):
     patterns = {"mit": "MIT License", "apache": "Apache License, V", "cc-by-nc": "CC BY-NC 4", "gpl": "GNU General Public License, v"}
     want = set()
