@@ -63,3 +63,19 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     path = f"{run_dir(rows.sparkSession, name)}/rows.parquet"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+HOT_KEYS = 500
+
+
+def join_split(rows: DataFrame, lookup: DataFrame, keys: list[str], met: str, total: int) -> DataFrame:
+    """Inner join of ``rows`` with ``lookup``, whose column ``met`` says how many of the ``total`` rows a key meets.
+
+    A key that meets over 1/500 of all rows would fill one task. There are fewer than 500
+    such keys, so their lookup rows are broadcast and no row has to move; the others are
+    shuffled. ``lookup`` has one row a key; both tables are read twice, so store them first.
+    """
+    hot = F.col(met) * HOT_KEYS > total
+    many = F.broadcast(lookup.where(hot))
+    few = rows.join(many.select(*keys), keys, "left_anti").join(lookup.where(~hot), keys)
+    return rows.join(many, keys).unionByName(few)
