@@ -40,19 +40,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs keep intermediate and output tables there. When the setting is missing
-    and the session runs in local mode, a fresh folder is created and set; on a
-    cluster the setting must be given, since a machine-local folder would not be
-    visible to executors.
+    and the session runs in local mode, a fresh folder is created and kept as the
+    session's checkpoint folder; on a cluster the setting must be given, since a
+    machine-local folder would not be visible to executors.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
-        base = tempfile.mkdtemp(prefix="paddock-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="paddock-"))
+        base = context.getCheckpointDir()
+    elif not context.getCheckpointDir():
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 

@@ -18,8 +18,6 @@ def sf_dir(sf: str = "0.01") -> str:
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = build_session("local[8]", "paddock-tests", conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="paddock-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

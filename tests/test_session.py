@@ -6,8 +6,9 @@ from paddock.session import load_time, run_dir, shared_dir
 
 
 def test_shared_dir_comes_from_the_session(spark):
-    assert shared_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
-    assert spark.sparkContext.getCheckpointDir()
+    folder = shared_dir(spark)
+    assert folder == shared_dir(spark) and spark.sparkContext.getCheckpointDir()
+    assert folder == spark.conf.get("spark.checkpoint.dir", folder).rstrip("/")
 
 
 def test_run_dirs_are_new_each_time(spark):
