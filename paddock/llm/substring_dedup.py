@@ -14,12 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.text import small_batches, stored, utf8
+from paddock.llm.text import packed_text, small_batches, stored, unpack, utf8
 from paddock.session import feed_path, shared_dir
 
 WINDOW = 50
@@ -82,7 +81,7 @@ def _window_rows(window: int):
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
             for doc, text, wanted in zip(docs["doc"], docs["text"], docs["wanted"]):
-                words = word_hashes(_unpack(text))
+                words = word_hashes(unpack(text))
                 spans = [(w["anchor"], w["block"], w["first"], w["last"] + 1) for w in wanted]
                 sizes = [stop - start for _, _, start, stop in spans]
                 starts = np.concatenate([np.arange(start, stop) for _, _, start, stop in spans])
@@ -103,7 +102,7 @@ def _without(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFra
     """Texts without the words of their spans, and the spans joined where they touch."""
     rows = []
     for text, a, b in zip(texts, starts, ends):
-        words = _unpack(text).split()
+        words = unpack(text).split()
         change = np.zeros(len(words) + 1, np.int64)
         if a is not None and len(a):
             np.add.at(change, a, 1)
@@ -116,16 +115,6 @@ def _without(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFra
     return pd.DataFrame(rows, columns=["text", "n_words", "n_removed", "spans"])
 
 
-def _pack(texts: pd.Series) -> pd.Series:
-    """Compressed texts, half the size on their way through a shuffle."""
-    packer = zstandard.ZstdCompressor(level=1)
-    return texts.map(packer.compress)
-
-
-def _unpack(text: bytes) -> bytes:
-    return zstandard.ZstdDecompressor().decompress(text)
-
-
 def copied_spans(docs: DataFrame, packed: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc, text_hash, starts, ends): word spans of ``docs`` (doc, text_hash, text) that earlier documents hold.
 
@@ -181,7 +170,7 @@ def drop_copied_passages(docs: DataFrame, key: str = "doc_id", text: str = "text
         raise ValueError(f"a window must have more than {ANCHOR} words")
     shared_dir(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.hash(text).alias("text_hash"), utf8(F.col(text)).alias("text"))
-    packed = rows.withColumn("text", F.pandas_udf(_pack, "binary")("text"))
+    packed = rows.withColumn("text", packed_text(F.col("text")))
     with small_batches(docs.sparkSession):
         spans = copied_spans(rows, packed, window)
     kind = "text string, n_words long, n_removed long, spans array<struct<start:int,end:int>>"

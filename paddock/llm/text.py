@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,20 @@ def with_ids(docs: DataFrame, ids: DataFrame, key: str, how: str = "left_semi")
     return chosen.unionByName(docs.where(F.col(key).isNull()))
 
 
+def packed_text(text: Column) -> Column:
+    """Texts (bytes) compressed: half the size on their way through a shuffle."""
+
+    def pack(texts: pd.Series) -> pd.Series:
+        packer = zstandard.ZstdCompressor(level=1)
+        return texts.map(packer.compress)
+
+    return F.pandas_udf(pack, "binary")(text)
+
+
+def unpack(text: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(text)
+
+
 @contextmanager
 def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
     """Send Python tasks fewer rows at once: ten thousand texts, the usual batch, fill much of a small executor.
