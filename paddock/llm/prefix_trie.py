@@ -15,6 +15,8 @@ import heapq
 import pickle
 import tempfile
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -162,10 +164,11 @@ def _passed_up(nodes: DataFrame) -> DataFrame:
 def _id_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Sorted ids of the conversations that end at a node, joined in chunks of bounded length."""
     for b in batches:
-        for (a, c), ids in b.groupby(["a", "b"], sort=False)["conv"]:
-            for i in range(0, len(ids), IDS_A_CHUNK):
-                chunk = ids.iloc[i : i + IDS_A_CHUNK]
-                yield pd.DataFrame({"a": [a], "b": [c], "first": [chunk.iloc[0]], "ids": [",".join(map(str, chunk))]})
+        chunks = []
+        for (a, c), rows in groupby(zip(b["a"].tolist(), b["b"].tolist(), b["conv"].tolist()), key=itemgetter(0, 1)):
+            while ids := [row[2] for row in islice(rows, IDS_A_CHUNK)]:
+                chunks.append((a, c, ids[0], ",".join(map(str, ids))))
+        yield pd.DataFrame(chunks, columns=["a", "b", "first", "ids"])
 
 
 def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
