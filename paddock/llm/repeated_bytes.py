@@ -115,18 +115,13 @@ def _run_texts(length: int):
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
+            rows = []
             for text, wanted in zip(docs["text"], docs["wanted"]):
                 text = unpack(text)
-                yield pd.DataFrame(
-                    {
-                        "mark": [w["mark"] for w in wanted],
-                        "run": [w["run"] for w in wanted],
-                        "open": [w["open"] for w in wanted],
-                        "most": [w["at"] - w["first"] for w in wanted],
-                        "least": [w["at"] - w["last"] for w in wanted],
-                        "text": [text[w["first"] : w["last"] + length] for w in wanted],
-                    }
-                )
+                for w in wanted:
+                    at, first, last = w["at"], w["first"], w["last"]
+                    rows.append((w["mark"], w["run"], w["open"], at - first, at - last, text[first : last + length]))
+            yield pd.DataFrame(rows, columns=["mark", "run", "open", "most", "least", "text"])
 
     return each
 
