@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paddock.plans.race_results import race_results
 from paddock.plans.rescoring import calculated_race_results
@@ -32,10 +33,6 @@ from paddock.sources.files import (
 )
 
 
-# Types of the columns by which processed datasets are partitioned.
-PARTITION_TYPES = {"race_year": "int", "race_id": "bigint"}
-
-
 def read_raw(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """Read one raw feed according to its declared layout."""
     if feed.layout == "csv_positional":
@@ -136,12 +133,17 @@ def processed_datasets(processed_root: str) -> dict[str, tuple[str, str | None]]
     return {name: (f"{root}/{name}", FEEDS[name].partition_by) for name in FEED_ORDER}
 
 
+def partitioned_schemas(spark: SparkSession) -> dict[str, StructType]:
+    """Declared columns of the processed datasets that are stored in partitions."""
+    return {name: FEEDS[name].output_schema(spark) for name in FEED_ORDER if FEEDS[name].partition_by}
+
+
 def publish_database(
     spark: SparkSession, processed_root: str, database: str, location: str, drop_first: bool = False
 ) -> DataFrame:
     """Register the processed datasets as tables of a database at ``location``."""
     return sink_publish_database(
-        spark, processed_datasets(processed_root), database, location, drop_first, PARTITION_TYPES
+        spark, processed_datasets(processed_root), database, location, drop_first, partitioned_schemas(spark)
     )
 
 
@@ -179,5 +181,5 @@ def full_refresh(
         counts[name] = write_processed(df, f"{pres}/{name}", None)
     datasets = processed_datasets(processed_root)
     datasets.update({name: (f"{pres}/{name}", None) for name in ["race_results", *outputs]})
-    sink_publish_database(spark, datasets, database, location, partition_types=PARTITION_TYPES).collect()
+    sink_publish_database(spark, datasets, database, location, schemas=partitioned_schemas(spark)).collect()
     return spark.createDataFrame(list(counts.items()), "dataset string, row_count bigint")

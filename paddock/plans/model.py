@@ -73,10 +73,15 @@ def entry_features(results: DataFrame, races: DataFrame, qualifying: DataFrame)
 def finish_position_model(
     results: DataFrame, races: DataFrame, qualifying: DataFrame, first_scored_season: int = 2020
 ) -> DataFrame:
-    """Train on seasons before ``first_scored_season``; score later entries with grid > 0."""
+    """Train on seasons before ``first_scored_season``; score later entries with grid > 0.
+
+    Without an earlier entry there is nothing to learn from, and no entry is scored.
+    """
     feats = entry_features(results, races, qualifying)
     train = feats.where(F.col("race_year") < first_scored_season)
     score = feats.where((F.col("race_year") >= first_scored_season) & (F.col("grid") > 0))
+    if train.isEmpty():
+        return score.select("result_id", F.lit(None).cast("double").alias("predicted_order")).limit(0)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     reg = LinearRegression(featuresCol="features", labelCol="label", loss="huber", epsilon=1.1, maxIter=200)
     model = Pipeline(stages=[assembler, reg]).fit(train)

@@ -53,8 +53,7 @@ def season_partitioned_races(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Races written partitioned by season, read back with the season restored
     from the directory names (it comes last)."""
     path = f"{run_dir(spark, 'season_partitioned_races')}/races"
-    sink_parquet_partitioned(read_feed(spark, tables_dir, "races"), path, "year")
-    return scan_parquet(spark, path)
+    return sink_parquet_partitioned(read_feed(spark, tables_dir, "races"), path, "year")
 
 
 def circuits_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,8 +78,7 @@ def race_partitioned_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Results written partitioned by race (every old partition replaced) and read
     back; the race id comes last."""
     path = f"{run_dir(spark, 'race_partitioned_results')}/results"
-    sink_parquet_partitioned(read_feed(spark, tables_dir, "results"), path, "raceId")
-    return scan_parquet(spark, path)
+    return sink_parquet_partitioned(read_feed(spark, tables_dir, "results"), path, "raceId")
 
 
 def scored_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paddock.session import run_dir
 from paddock.sinks.files import cluster_for_write
@@ -32,6 +34,19 @@ def sink_table_partitioned(df: DataFrame, table: str, by: str) -> None:
     cluster_for_write(df, by).write.format("parquet").partitionBy(by).saveAsTable(table)
 
 
+def create_table(df: DataFrame, table: str, by: str | None = None) -> None:
+    """Write ``df`` to a new folder beside the database's tables, then name it as a table.
+
+    A write that is stopped leaves no table and blocks nothing: the next attempt takes
+    another folder. The table does not own its files, so dropping it leaves them.
+    """
+    spark = df.sparkSession
+    *database, name = table.split(".")
+    home = spark.catalog.getDatabase(".".join(database) or spark.catalog.currentDatabase()).locationUri
+    writer = (cluster_for_write(df, by).write.partitionBy(by) if by else df.write).format("parquet")
+    writer.option("path", f"{home.rstrip('/')}/{name}-{uuid.uuid4().hex[:8]}").saveAsTable(table)
+
+
 def partition_last(df: DataFrame, partition_col: str) -> DataFrame:
     """The same columns with the partition column moved to the end.
 
@@ -85,7 +100,7 @@ def load_partitions(df: DataFrame, table: str, partition_col: str) -> None:
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
-        sink_table_partitioned(partition_last(df, partition_col), table, partition_col)
+        create_table(partition_last(df, partition_col), table, partition_col)
         return
     sink_partition_overwrite(df, table)
 
@@ -120,21 +135,20 @@ def drop_database(spark: SparkSession, database: str) -> None:
 
 
 def register_dataset(
-    spark: SparkSession, table: str, path: str, partition_col: str | None = None, partition_type: str | None = None
+    spark: SparkSession, table: str, path: str, partition_col: str | None = None, schema: StructType | None = None
 ) -> None:
     """Register an existing Parquet dataset as a table, replacing a table of that
     name; partitions are discovered so the table reads complete at once.
 
-    ``partition_type`` declares the partition column's type, which directory names
-    do not tell (an id would become an INT).
+    ``schema`` declares the columns of a partitioned dataset. Without it they are read from
+    the files, which an empty dataset does not have, and an id that names directories
+    becomes an INT.
     """
     spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
     if not partition_col:
         spark.catalog.createTable(table, path=path, source="parquet")
         return
-    fields = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema}
-    fields[partition_col] = partition_type or fields[partition_col]
-    columns = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema or spark.read.parquet(path).schema)
     location = path.replace("'", "\\'")
     spark.sql(f"CREATE TABLE {_quote(table)} ({columns}) USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{location}'")
     spark.catalog.recoverPartitions(table)
@@ -146,11 +160,11 @@ def sink_publish_database(
     database: str,
     location: str,
     drop_first: bool = False,
-    partition_types: dict[str, str] | None = None,
+    schemas: dict[str, StructType] | None = None,
 ) -> DataFrame:
     """Publish datasets (name -> (path, partition column)) as tables of a located
-    database, replacing only the tables being published. ``partition_types`` declares
-    the types of partition columns by name.
+    database, replacing only the tables being published. ``schemas`` declares the columns of
+    partitioned datasets by name.
 
     Returns one row per table with its readable row count and partition column.
     """
@@ -160,7 +174,7 @@ def sink_publish_database(
     rows = []
     for name, (path, partition_col) in datasets.items():
         table = f"{database}.{name}"
-        register_dataset(spark, table, path, partition_col, (partition_types or {}).get(partition_col))
+        register_dataset(spark, table, path, partition_col, (schemas or {}).get(name))
         rows.append(
             spark.table(table)
             .agg(F.count(F.lit(1)).alias("row_count"))

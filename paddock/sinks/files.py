@@ -21,8 +21,11 @@ def sink_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def sink_parquet_partitioned(df: DataFrame, path: str, by: str, dynamic: bool = False) -> None:
-    """Write ``df`` partitioned by ``by``.
+def sink_parquet_partitioned(df: DataFrame, path: str, by: str, dynamic: bool = False) -> DataFrame:
+    """Write ``df`` partitioned by ``by`` and return the dataset, that column last.
+
+    The dataset is read with the types written: directory names would turn a BIGINT into an
+    INT, and an empty dataset has no file that could tell its columns.
 
     By default every old partition is replaced (static overwrite). With
     ``dynamic=True`` only the partitions present in ``df`` are replaced; the
@@ -41,3 +44,5 @@ def sink_parquet_partitioned(df: DataFrame, path: str, by: str, dynamic: bool =
         .partitionBy(by)
         .parquet(path)
     )
+    kinds = df.select(*(c for c in df.columns if c != by), by).schema
+    return df.sparkSession.read.schema(kinds).parquet(path)
