@@ -65,6 +65,13 @@ def laps_led(lap_times: DataFrame) -> DataFrame:
     )
 
 
+def crossings(lap_times: DataFrame) -> DataFrame:
+    """Every car's crossings of the line: one row per (race, driver, lap) with the time since the start."""
+    laps = distinct_laps(lap_times.select(*LAP_KEY, "milliseconds"))
+    running = Window.partitionBy(*CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return laps.withColumn("elapsed_ms", F.sum(F.col("milliseconds").cast("bigint")).over(running))
+
+
 def lap_gaps_to_leader(lap_times: DataFrame) -> DataFrame:
     """Elapsed race time per car after each lap and its gap to the least elapsed
     time among cars with a row for that lap.
@@ -73,9 +80,7 @@ def lap_gaps_to_leader(lap_times: DataFrame) -> DataFrame:
     leader's time is a minimum per (race, lap), combined before it is shuffled and
     joined back, so a race with very many cars is never gathered in one task.
     """
-    laps = distinct_laps(lap_times.select(*LAP_KEY, "milliseconds"))
-    running = Window.partitionBy(*CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    elapsed = laps.withColumn("elapsed_ms", F.sum(F.col("milliseconds").cast("bigint")).over(running))
+    elapsed = crossings(lap_times)
     leader = elapsed.groupBy("race_id", "lap").agg(F.min("elapsed_ms").alias("leader_ms"))
     return elapsed.join(leader, ["race_id", "lap"]).select(
         "race_id",

@@ -2,7 +2,7 @@
 
 import pytest
 
-from paddock.plans import careers, championships, history, laps, pits, qualifying, quality
+from paddock.plans import careers, championships, history, laps, pits, qualifying, quality, records, traffic
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -37,6 +37,13 @@ CASES = [
     (championships.run_championship_table, championships.CHAMPIONSHIP_TABLE_SQL),
     (championships.run_championship_decider, championships.CHAMPIONSHIP_DECIDER_SQL),
     (history.run_results_history, history.RESULTS_HISTORY_SQL),
+    (records.run_form_before_race, records.FORM_BEFORE_RACE_SQL),
+    (records.run_results_cube, records.RESULTS_CUBE_SQL),
+    (records.run_retirement_survival, records.RETIREMENT_SURVIVAL_SQL),
+    (records.run_titles_under_other_scoring, records.TITLES_UNDER_OTHER_SCORING_SQL),
+    (traffic.run_car_ahead_on_track, traffic.CAR_AHEAD_ON_TRACK_SQL),
+    (traffic.run_pit_lane_meetings, traffic.PIT_LANE_MEETINGS_SQL),
+    (traffic.run_undercuts, traffic.UNDERCUTS_SQL),
     (quality.run_feed_orphan_report, quality.FEED_ORPHAN_REPORT_SQL),
     (quality.run_duplicate_lines_report, quality.DUPLICATE_LINES_REPORT_SQL),
     (quality.run_quarantine_results, quality.QUARANTINE_RESULTS_SQL),
