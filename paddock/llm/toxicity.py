@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from paddock.llm.text import plain_words
 from paddock.session import feed_path, shared_dir
 
-# Bounds of the training sample and of the terms kept from it; scoring covers all rows.
+# Bound of the training sample, which bounds the terms too; scoring covers all rows.
 MAX_TRAINING_ROWS = 20_000
-MAX_TERMS = 1024
+# How far from chance a term must be: on its own, and in texts that hold such a term. The second
+# is lower because a term that only matters beside an insult stands in few of these texts.
 MIN_Z = 5.0
+MIN_Z_BESIDE = 3.0
 PREFIX = 6
 FACTORS = 4
 THRESHOLD = 0.5
@@ -56,13 +58,26 @@ def _over_texts(f: Callable[[str], object], kind: str) -> Callable[[Column], Col
     return lambda text: F.pandas_udf(each, kind)(F.coalesce(text, F.lit("")))
 
 
+def _telling(rows: DataFrame, least: float) -> set[int]:
+    """Terms that are more or less common in toxic rows (label, terms) than chance explains."""
+    total, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    if toxic in (0, total):
+        return set()
+    common = F.col("n") / total
+    deviation = F.sqrt(common * (1 - common) * (1 / toxic + 1 / (total - toxic)))
+    z = F.abs(F.col("t") / toxic - (F.col("n") - F.col("t")) / (total - toxic)) / deviation
+    counts = rows.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("label").alias("t"), F.count("*").alias("n"))
+    return {r.term for r in counts.where((F.col("n") < total) & (z >= least)).select("term").collect()}
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", max_rows: int = MAX_TRAINING_ROWS
 ) -> ToxicityModel:
     """Fit on the documents of at most ``max_rows`` labels, chosen by a hash of their key.
 
     Terms enter the model if they are far more or less common in toxic texts than chance
-    explains. Rows without key or label are left out. Where only one class has rows, every
+    explains, either in all texts or in those that hold such a term: the mention of a group
+    tells nothing alone, but does beside an insult. Rows without key or label are left out. Where only one class has rows, every
     text gets that class's smoothed share as its score.
     """
     shared_dir(docs.sparkSession)
@@ -79,21 +94,11 @@ def fit_toxicity(
     constant = ToxicityModel({}, float(np.log(share / (1 - share))), np.zeros(0), np.zeros((0, FACTORS)))
     if toxic in (0, total):
         return constant
-    common = F.col("n") / total
-    deviation = F.sqrt(common * (1 - common) * (1 / toxic + 1 / (total - toxic)))
-    z = F.abs(F.col("t") / toxic - (F.col("n") - F.col("t")) / (total - toxic)) / deviation
-    telling = (
-        rows.select("label", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.sum("label").alias("t"), F.count(F.lit(1)).alias("n"))
-        .where((F.col("n") < total) & (z >= MIN_Z))
-        .orderBy(z.desc(), "term")
-        .limit(MAX_TERMS)
-        .collect()
-    )
-    if not telling:
+    alone = _telling(rows, MIN_Z)
+    if not alone:
         return constant
-    names = [str(r.term) for r in telling]
+    beside = _telling(rows.where(F.arrays_overlap("terms", F.lit(sorted(alone)).cast("array<long>"))), MIN_Z_BESIDE)
+    names = [str(term) for term in sorted(alone | beside)]
     vectors = CountVectorizerModel.from_vocabulary(names, inputCol="names", outputCol="features", minTF=1.0)
     named = rows.select("label", F.col("terms").cast("array<string>").alias("names"))
     training = vectors.transform(named).select("label", "features").coalesce(8).cache()

@@ -1,5 +1,8 @@
 """Toxicity scores: held-out accuracy, and odd tables of made-up texts."""
 
+import random
+import zlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -26,6 +29,24 @@ def test_pairs_of_terms_count_beyond_their_sum():
     assert 0.5 > alone == model.score("the group") > model.score("") and both > 0.5
 
 
+def test_insults_count_only_beside_a_group_name(spark):
+    """Made-up texts: each of the two words alone is harmless."""
+    rng = random.Random(2)
+    words = ["".join(rng.choices("aeioulnrst", k=8)) for _ in range(2000)]
+    groups, rows = ["".join(rng.choices("bcdfgaeiou", k=7)) for _ in range(40)], []
+    for i in range(5000):
+        text, insult, group = rng.choices(words, k=rng.randrange(5, 60)), rng.random() < 0.35, rng.random() < 0.35
+        text += ["brute"] * insult + [rng.choice(groups)] * group
+        rng.shuffle(text)
+        rows.append((i, " ".join(text), int(insult and group)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, truth int")
+    kept = {r.doc_id for r in toxicity.keep_clean(docs, docs.selectExpr("doc_id", "truth AS toxic")).collect()}
+    tested = [(i, truth) for i, _, truth in rows if zlib.crc32(str(i).encode()) % 5 == 0]
+    toxic, clean = [i for i, t in tested if t], [i for i, t in tested if not t]
+    assert sum(i not in kept for i in toxic) >= 0.9 * len(toxic) > 90
+    assert sum(i in kept for i in clean) >= 0.98 * len(clean)
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([None, "", "bad " * 50_000, "good", "good"])], "doc_id long, text string")
     docs = docs.withColumn("label", F.lit("x")).withColumn("toxic", F.lit("y"))
