@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -15,7 +16,7 @@ from paddock.llm.text import plain_words, small_batches, with_ids
 from paddock.session import feed_path, shared_dir
 
 MAX_EDIT_SHARE = 0.1
-MIN_WORDS = 8
+SHORT_WORDS = 8  # items under this length must fill whole sentences or lines
 ITEMS_AT_ONCE = 20_000
 CELLS_AT_ONCE = 4_000_000
 
@@ -27,12 +28,30 @@ REPEATS = 16
 SAMPLED = 3
 
 
+# Characters of scripts that are written without blanks (Thai to Khmer, kana, Chinese); each is a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+WIDE_PUNCTUATION = re.compile("[\u3000-\u303f\uff00-\uff0f\uff1a-\uff20]")
+SENTENCE_END = re.compile("[.!?\\n\u3002\uff01\uff1f]+")
+
+
+def word_list(text: str) -> list[bytes]:
+    """A text's words without case and punctuation; in scripts without blanks, its characters."""
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", WIDE_PUNCTUATION.sub(" ", text))
+    return plain_words(text)
+
+
 def folded_words(text: str) -> np.ndarray:
-    """64-bit hashes of a text's words, without case and punctuation."""
-    words = plain_words(text)
+    """64-bit hashes of a text's words."""
+    words = word_list(text)
     return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
+def sentences(text: str) -> list[tuple[bytes, ...]]:
+    """The words of each sentence or line that has any."""
+    return [tuple(words) for part in SENTENCE_END.split(text) if (words := word_list(part))]
+
+
 def walk(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, steps: int, number: int) -> Iterator[np.ndarray]:
     """Random-walk embedding of the word runs [start, end): at every step, each run's current word.
 
@@ -65,7 +84,11 @@ class BenchmarkIndex:
 
     def __init__(self, items: Sequence[tuple[int, str]], max_edit_share: float):
         texts = [(key, folded_words(text)) for key, text in items]
-        texts = [(key, words) for key, words in texts if len(words) >= MIN_WORDS]
+        self.short: dict[tuple, list[int]] = {}
+        for (key, text), (_, words) in zip(items, texts):
+            if 0 < len(words) < SHORT_WORDS:
+                self.short.setdefault(tuple(sentences(text)), []).append(key)
+        texts = [(key, words) for key, words in texts if len(words) >= SHORT_WORDS]
         self.keys = [key for key, _ in texts]
         self.words = [words for _, words in texts]
         self.lengths = np.array([len(w) for w in self.words], dtype=np.int64)
@@ -119,10 +142,27 @@ class BenchmarkIndex:
                 passed[part] = sampled.all(axis=2).any(axis=1)
         return passed
 
+    def short_matches(self, number: int, text: str) -> Iterator[tuple[int, int, int, int, int]]:
+        """Short items that fill whole sentences of a text."""
+        parts, start = sentences(text), 0
+        for i, first in enumerate(parts):
+            end, run = start, ()
+            for part in parts[i : i + SHORT_WORDS]:
+                end, run = end + len(part), (*run, part)
+                if end - start >= SHORT_WORDS:
+                    break
+                for key in self.short.get(run, ()):
+                    yield number, key, start, end, 0
+            start += len(first)
+
     def matches(self, texts: Sequence[str]) -> list[tuple[int, int, int, int, int]]:
         """(text number, item key, start, end, edits) of every passage within the edit bound, in word positions."""
+        short = [m for n, text in enumerate(texts) for m in self.short_matches(n, text)] if self.short else []
+        return sorted({*short, *self.long_matches(texts)})
+
+    def long_matches(self, texts: Sequence[str]) -> set[tuple[int, int, int, int, int]]:
         if not self.keys:
-            return []
+            return set()
         parts = [folded_words(t) for t in texts]
         words, ends = np.concatenate([np.zeros(0, np.uint64), *parts]), np.cumsum([len(p) for p in parts])
         anchor, start, item = self.windows(words)
@@ -137,7 +177,7 @@ class BenchmarkIndex:
             edits, a, b = best_alignment(self.words[i].tolist(), words[begin:end].tolist())
             if edits <= most:
                 found.add((t, self.keys[i], begin - low + a, begin - low + b, edits))
-        return sorted(found)
+        return found
 
 
 def benchmark_passages(
@@ -148,7 +188,9 @@ def benchmark_passages(
 
     Words are compared without case and punctuation, and positions count such words, end
     exclusive. The benchmark is searched in blocks of about ITEMS_AT_ONCE items, each sent
-    to all tasks. Items under MIN_WORDS words are ordinary phrases and match nothing. Null
+    to all tasks. An item under SHORT_WORDS words could stand in any sentence by chance, so it
+    must fill whole ones, without an edit. In scripts without blanks each character counts as
+    a word. Null
     and empty texts have no passages, repeated rows each have theirs, and a row without a
     key has its passages under a null key. An empty table on either side gives no rows.
     """

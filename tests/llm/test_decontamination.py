@@ -59,3 +59,18 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "a b c d e f g h i j")], "item_id long, text string")
     assert d.benchmark_passages(docs, benchmark).collect() == [(1, 1, 0, 10, 0)]
     assert d.benchmark_passages(docs.limit(0), benchmark).count() == d.benchmark_passages(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_and_scripts_without_blanks(spark):
+    items = [(1, "What is the capital of France?"), (2, "\u4e2d\u56fd\u7684\u9996\u90fd\u662f\u54ea\u4e2a\u57ce\u5e02\uff1f"), (3, "Yes. Of course!"), (4, "...")]
+    rows = [
+        (10, "Quiz night.\nwhat is the capital of france\nParis!"),
+        (11, "He asked what is the capital of France and left."),
+        (12, "\u8bf7\u95ee\u4e2d\u56fd\u7684\u9996\u90fd\u662f\u54ea\u4e2a\u57ce\u5e02\uff1f\u5317\u4eac\u3002"),
+        (13, "Well? Yes! Of course."),
+        (14, "Yes of course."),
+        (15, "\u4e2d\u56fd\u83dc\u5f88\u597d\u5403\u3002"),
+    ]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = [tuple(r) for r in d.benchmark_passages(docs, benchmark).orderBy("doc_id").collect()]
+    assert found == [(10, 1, 2, 8, 0), (12, 2, 2, 12, 0), (13, 3, 1, 4, 0)]
