@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.text import plain_words, small_batches, with_ids
+from paddock.llm.text import plain_words, small_batches, stored, with_ids
 from paddock.session import feed_path, shared_dir
 
 MAX_EDIT_SHARE = 0.1
@@ -217,7 +217,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     """The documents without a benchmark passage, with their own columns; rows without a key stay."""
     shared_dir(docs.sparkSession)
     with small_batches(docs.sparkSession):
-        found = benchmark_passages(docs, benchmark, key, text).select(key).distinct().checkpoint()
+        found = stored(benchmark_passages(docs, benchmark, key, text).select(key).distinct(), "contaminated")
     return with_ids(docs, found, key, "left_anti")
 
 

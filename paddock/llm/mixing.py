@@ -12,6 +12,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 BUCKET_BITS = 12
 LEVELS = 3  # 36 bits of hash tell documents of a source apart
+HASHES = (1 << (BUCKET_BITS * LEVELS)) - 1
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -109,6 +110,24 @@ def _fitting(free: DataFrame, left: DataFrame) -> DataFrame:
     return _joined(by_size, found).where(F.col("hash") < F.col("below")).select("source.source", "hash")
 
 
+def _still_open(found: DataFrame, free: DataFrame, added: DataFrame) -> DataFrame:
+    """(source, left): what each source's budget lacks after the documents in ``added`` (s, h)."""
+    used = free.join(added, F.col("source").eqNullSafe(F.col("s")) & (F.col("hash") == F.col("h"))).groupBy("source").agg(F.sum("size").alias("used"))
+    return _joined(found.select("source", "left"), used).select("source", (F.col("left") - F.coalesce("used", F.lit(0))).alias("left")).checkpoint()
+
+
+def _more_copies(taken: DataFrame, left: DataFrame, max_repeats: int) -> DataFrame:
+    """(s, h, copies): how often documents (source, size, hash, taken) are taken again to fill what is left.
+
+    Each further copy is a document of its own here, with its own hash.
+    """
+    again = taken.where((F.col("size") > 0) & (F.col("taken") < max_repeats)).withColumn("copy", F.explode(F.sequence(F.col("taken") + 1, F.lit(max_repeats).cast("long"))))
+    again = again.select("source", "size", F.col("hash").alias("h"), F.xxhash64("hash", "copy").bitwiseAND(F.lit(HASHES)).alias("hash"))
+    added = _fitting(again.select("source", "hash", "size"), left).select(F.col("source").alias("s"), F.col("hash").alias("again"))
+    found = again.join(added, F.col("source").eqNullSafe(F.col("s")) & (F.col("hash") == F.col("again"))).select("s", "h", "again").distinct()
+    return found.groupBy("s", "h").agg(F.count("*").alias("copies"))
+
+
 def mix_sources(
     docs: DataFrame,
     key: str = "doc_id",
@@ -122,7 +141,8 @@ def mix_sources(
     A source whose target is a whole number of times its size repeats every document so
     often. What is left is a budget for one more copy of some documents: those whose hash
     lies under a threshold. The document at the threshold may be a long one, so what it
-    leaves open is filled with others, the largest first, until none of the source fits.
+    leaves open is filled with others, the largest first, until none of the source fits,
+    and then with further copies of short ones, up to ``max_repeats`` of each.
     Hashes come from the key and the text alone, so reruns agree.
 
     Null texts have size 0; null is a source of its own; repeated rows have the same hash
@@ -146,9 +166,12 @@ def mix_sources(
     under = F.coalesce(F.col("hash") < F.col("below"), F.lit(False))
     chosen = _joined(rows, found.select("source", "below")).select("key", "source", "size", "hash", under.alias("under")).checkpoint()
     free = chosen.where(~F.col("under") & (F.col("size") > 0)).select("source", "hash", "size")
-    added = _fitting(free, found.select("source", "left")).select(F.col("source").alias("s"), F.col("hash").alias("h"))
+    added = _fitting(free, found.select("source", "left")).select(F.col("source").alias("s"), F.col("hash").alias("h")).checkpoint()
     chosen = chosen.join(added, F.col("source").eqNullSafe(F.col("s")) & (F.col("hash") == F.col("h")), "left")
     chosen = chosen.select("key", "source", "size", "hash", (F.col("under") | F.col("h").isNotNull()).alias("extra"))
+    counted = _joined(chosen, budgets.select("source", "full")).select("source", "size", "hash", (F.col("full") + F.col("extra").cast("long")).alias("taken"))
+    more = _more_copies(counted, _still_open(found, free, added), max_repeats)
+    chosen = chosen.join(more, F.col("source").eqNullSafe(F.col("s")) & (F.col("hash") == F.col("h")), "left").drop("s", "h")
     sources = targets.join(budgets.select(F.col("source").alias("s"), "full"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     return _joined(chosen, sources).select(
         F.col("key").alias(key),
@@ -156,17 +179,17 @@ def mix_sources(
         "size",
         "source_size",
         "target",
-        (F.col("full") + F.col("extra").cast("long")).cast("long").alias("repeats"),
+        (F.col("full") + F.col("extra").cast("long") + F.coalesce("copies", F.lit(0))).cast("long").alias("repeats"),
         "hash",
     )
 
 
 def _document_hash(key: str, text: str) -> Column:
-    return F.xxhash64(F.col(key), F.col(text)).bitwiseAND(F.lit((1 << (BUCKET_BITS * LEVELS)) - 1))
+    return F.xxhash64(F.col(key), F.col(text)).bitwiseAND(F.lit(HASHES))
 
 
 def take_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
-    """The documents that the mix takes, with their own columns and ``repeats``, how many times it takes each."""
+    """The documents that the mix takes, with their own columns and ``repeats``, how many times it takes each, which replaces a column of that name."""
     taken = mix_sources(docs, key, text, source, weights).where(F.col("repeats") > 0)
     taken = taken.select(F.col(key).alias("_key"), F.col("hash").alias("_hash"), F.col("repeats").alias("_repeats")).distinct()
     found = docs.join(taken, (_document_hash(key, text) == F.col("_hash")) & F.col(key).eqNullSafe(F.col("_key")))

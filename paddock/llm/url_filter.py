@@ -20,7 +20,6 @@ RULES = (
     ("block", "net", "/fr/"),
 )
 
-MAX_LEVELS = 8  # what follows the eighth slash of a path is one segment
 MIN_VARIANTS = 10
 VARIABLE_SHARE = 0.5
 PRIOR_WEIGHT = 2.0
@@ -56,22 +55,36 @@ def path_templates(urls: DataFrame) -> DataFrame:
 
     A shape is a path with every number written as 0. Level by level, a segment becomes ``*``
     where the segments under one branch hardly repeat, and ``~`` where the share of bad URLs
-    below it does not differ from that of its labelled siblings by more than chance. Counts
-    are those of the whole template.
+    below it does not differ from that of its labelled siblings by more than chance. A branch
+    ends where its paths no longer differ or have no label. Counts are those of the whole template.
     """
     shapes = (
         urls.select("host", F.regexp_replace("path", "[0-9]+", "0").alias("shape"), "bad")
         .groupBy("host", "shape")
         .agg(F.count(F.lit(1)).alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("blocked"))
-        .withColumn("segments", F.split("shape", "/", MAX_LEVELS + 1))
+        .withColumn("segments", F.split("shape", "/"))
         .withColumn("template", F.lit(""))
         .checkpoint()
     )
-    depth = shapes.agg(F.max(F.size("segments"))).first()[0] or 0
-    counts = ("pages", "labelled", "blocked")
-    for level in range(1, depth):
-        segment = F.get("segments", F.lit(level))
-        branches = shapes.where(segment.isNotNull()).groupBy("host", "template", segment.alias("segment")).agg(*[F.sum(c).alias(c) for c in counts])
+    counts, done = ("pages", "labelled", "blocked"), []
+    while True:
+        ends = [F.min("segments").alias("least"), F.max("segments").alias("most")]
+        growing = shapes.groupBy("host", "template").agg(F.sum("labelled").alias("known"), *ends).where("known > 0 AND least != most")
+        done.append(shapes.join(growing, ["host", "template"], "left_anti").drop("segments"))
+        # What all paths of a branch begin with is passed at once, however long it is.
+        fork = F.array_position(F.zip_with("least", "most", lambda a, b: a.eqNullSafe(b)), False)
+        passed = F.transform(F.slice("least", F.lit(1), fork - 1), lambda part: F.concat(F.lit("/"), part))
+        shapes = (
+            shapes.join(growing.select("host", "template", fork.cast("int").alias("fork"), F.array_join(passed, "").alias("passed")), ["host", "template"])
+            .withColumn("template", F.concat("template", "passed"))
+            .withColumn("segment", F.get("segments", F.col("fork") - 1))
+            .withColumn("segments", F.slice("segments", F.col("fork") + 1, F.greatest(F.size("segments") - F.col("fork"), F.lit(0))))
+            .drop("fork", "passed")
+            .checkpoint()
+        )
+        if shapes.isEmpty():
+            break
+        branches = shapes.where(F.col("segment").isNotNull()).groupBy("host", "template", "segment").agg(*[F.sum(c).alias(c) for c in counts])
         parents = branches.groupBy("host", "template").agg(
             F.count(F.lit(1)).alias("variants"),
             F.sum("pages").alias("all_pages"),
@@ -83,14 +96,14 @@ def path_templates(urls: DataFrame) -> DataFrame:
         name = F.when(variable, "*").when(similar, "~").otherwise(F.col("segment"))
         named = branches.join(parents, ["host", "template"]).select("host", "template", "segment", name.alias("name"))
         shapes = (
-            shapes.withColumn("segment", segment)
-            .join(named, ["host", "template", "segment"], "left")
+            shapes.join(named, ["host", "template", "segment"], "left")
             .withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), "name")))
             .drop("segment", "name")
             .checkpoint()
         )
-    totals = shapes.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
-    return shapes.select("host", "shape", "template").join(totals, ["host", "template"]).select("host", "shape", "template", "labelled", "blocked")
+    ended = reduce(DataFrame.unionByName, done)
+    totals = ended.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    return ended.select("host", "shape", "template").join(totals, ["host", "template"]).select("host", "shape", "template", "labelled", "blocked")
 
 
 def judge_urls(pages: DataFrame, url: str = "url", rules: Sequence[tuple[str, str, str]] = RULES, bad: str | None = None) -> DataFrame:

@@ -16,7 +16,8 @@ def brute(rows, share, least):
     out = []
     for key, site, text in rows:
         lines = text.split("\n") if text is not None else []
-        kept = [x for x in lines if not (seen.get((site, x.strip(" \t\r")), 0) >= least and seen[site, x.strip(" \t\r")] > share * pages[site])]
+        most = share * pages.get(site, 0) + 1.96 * (share * (1 - share) * pages.get(site, 0)) ** 0.5
+        kept = [x for x in lines if seen.get((site, x.strip(" \t\r")), 0) <= max(most, least - 1)]
         out.append((key, None if text is None else "\n".join(kept), len(lines) - len(kept)))
     return sorted(out, key=str)
 
@@ -43,10 +44,19 @@ def test_share_decides_on_small_sites(spark):
     got = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, site string, text string"), "site", "text").collect()
     for r in got:
         site, i = divmod(r.doc_id, 100)
-        want = ["menu"] * (site == 1) + [f"own {site} {i}"] + ["seldom"] * (i < 2 and site in (1, 24))
+        want = ["menu"] * (site < 3) + [f"own {site} {i}"] + ["seldom"] * (i < 2)
         assert r.text.split("\n") == want
 
 
+def test_two_versions_of_an_article_keep_their_text(spark):
+    article = "\n".join(f"sentence {i}" for i in range(20))
+    rows = [(i, "small", article + f"\nversion {i}" if i < 2 else f"page {i}", 7) for i in range(10)]
+    rows += [(100 + i, "large", "menu\n" * (i < 8) + f"page {i}", 7) for i in range(24)]
+    docs = spark.createDataFrame(rows, "doc_id long, site string, text string, n_dropped int")
+    got = line_dedup.drop_boilerplate(docs, "site", "text", dropped="gone").collect()
+    assert {r.doc_id for r in got if r.gone} == set(range(100, 108)) and {r.n_dropped for r in got} == {7}
+
+
 def test_page_text_and_host(spark):
     html = "<head><style>p{}</style><title>T &amp; x</title></head><body><ul><li><a href='/a'>one</a><li>two</ul><p>a <b>bold</b>\nword<br>end</p><script>x='</p>'</script>"
     df = spark.createDataFrame([(html, "http://WWW.A.com?x://b"), (None, None), ("", "no scheme")], "html string, url string")

@@ -81,3 +81,14 @@ def test_empty_table_and_clashing_names(spark):
     assert mixing.mix_sources(spark.createDataFrame([], schema)).count() == 0
     one = mixing.mix_sources(spark.createDataFrame([(1, "a b", "s", "x", 1, 2)], schema)).collect()
     assert [(r.size, r.target, r.repeats) for r in one] == [(2, 2.0, 1)]
+
+
+def test_short_documents_are_repeated_to_fill_a_gap(spark):
+    # Each source has about 800 words to fill, but the long document does not fit.
+    rows = [(i * 10 + j, "w " * n, f"s{i}") for i in range(8) for j, n in enumerate((1500, 100, 90, 70))]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(800.0, 800.0, 4000.0)).collect()
+    for source in {r.source for r in mixed}:
+        own = [r for r in mixed if r.source == source]
+        assert max(r.repeats for r in own) <= 3
+        if own[0].target < 1500:
+            assert sum(r.repeats * r.size for r in own) >= min(own[0].target - 70, 3 * 260)

@@ -51,3 +51,12 @@ def test_templates_learn_from_labels(spark):
     assert got["http://h.org/shop/books/new-one"] == got["http://h.org/other/pills/1"] == got["http://h.org/xy/9"] == "allow"
     assert got["http://h.org/ab/99"] == "block"
     assert url_filter.judge_urls(df.limit(0)).count() == 0
+
+
+def test_labels_count_however_deep_the_path_forks(spark):
+    deep = "/".join(["a"] * 3000)
+    rows = [(f"http://h.org/{deep}/{kind}/{chr(97 + i)}", kind == "pills") for kind in ("pills", "books") for i in range(9)]
+    df = spark.createDataFrame([*rows, (f"http://h.org/{deep}/pills/a?new", None), (f"http://h.org/{deep}", None)], "url string, bad boolean")
+    got = {r.url: r.verdict for r in url_filter.judge_urls(df, rules=[("allow", "elsewhere", "/")], bad="bad").collect()}
+    assert [v for u, v in got.items() if "pills" in u] == ["block"] * 10
+    assert [v for u, v in got.items() if "pills" not in u] == ["allow"] * 10
