@@ -22,8 +22,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents have no address, so their source stands for the site."""
-    kept = line_dedup.drop_boilerplate(docs, "source", "text")
-    length = F.when(F.col("n_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    kept = line_dedup.drop_boilerplate(docs, "source", "text", dropped="_lines_dropped")
+    length = F.when(F.col("_lines_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", length).select(docs.columns)
 
 
