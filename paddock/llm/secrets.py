@@ -21,12 +21,22 @@ HEX = re.compile(r"[0-9a-f]{16,}")  # takes the same runs as [0-9a-f]+ does, wit
 ASSIGN_STEMS = ("passw", "secret", "token", "api")
 MIN_ASSIGN, MIN_ACCESS = 12, 18
 
-# One name and its value: name = "x", name: x, "name": 'x', name := x, name => x.
-PAIR = re.compile(
-    r"""(?<![\w.-])\$?(?P<name>[A-Za-z_][\w.-]*+)["'\]]*[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<bare>[^\s"',;(){}\[\]]++(?:\{\w+\})?))"""
+# What the lexer tells apart in source code and configuration. A quote inside a word is an apostrophe.
+TOKEN = re.compile(
+    r"""(?P<string>(?:(?<!\w)[bfruBFRU]{1,2})?(?:\"{3}(?:[^\\]|\\.)*?\"{3}|"(?:[^"\\\n]|\\.)*+"|(?<!\w)'(?:[^'\\\n]|\\.)*+'|(?<=\b[bfru])'(?:[^'\\\n]|\\.)*+'))"""
+    r"""|(?P<name>\$?\{?[A-Za-z_][\w-]*+\}?)|(?P<assign>:=|=>|=(?![=>])|:(?!:))|(?P<line>\n)|(?P<other>[^\s\w]|\d+)""",
+    re.DOTALL,
 )
-REFERENCE = re.compile(r"\$?\{?([A-Za-z_][\w.-]*)\}?")
+QUOTES = re.compile(r"""\w*("{3}|"|')""")
+TYPE_SIGNS = set(".|[]<>?,&*")
+# A line that is nothing but a name and a value without quotes, as in .env, .ini and YAML files.
+SETTING = re.compile(r"""(?m)^[ \t]*(?:export[ \t]+|-[ \t]+)?(?P<name>[A-Za-z_][\w.-]*+)[ \t]*[:=][ \t]*(?P<bare>[^\s"'(){}\[\],;$|>]++)[ \t]*(?:#.*)?$""")
+# A YAML value that stands on the indented lines below its name.
+BLOCK = re.compile(r"(?m)^(?P<indent>[ \t]*)(?:-[ \t]+)?(?P<name>[A-Za-z_][\w.-]*+):[ \t]*[|>][+-]?[ \t]*\n(?P<block>(?:(?P=indent)[ \t]+\S.*(?:\n|$))+)")
+REFERENCE = re.compile(r"\$\{?([A-Za-z_]\w*)\}?")
+# Texts without any part of a sensitive name and without a key file have no assigned secret.
+MAY_NAME = re.compile(r"(?i)pass|pwd|secret|token|api|credential|private|auth|access|key")
+IDENTIFIER = re.compile(r"[A-Za-z_.-]+")
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
 # How strongly a part of a name says that its value is secret.
@@ -81,25 +91,69 @@ def is_secret(name: str, literal: str) -> bool:
     return named * literal_score(literal) >= THRESHOLD
 
 
+def _string(token: re.Match) -> tuple[int, int]:
+    """Where the content of a string token stands."""
+    quote = QUOTES.match(token[0])
+    return token.start() + quote.end(), token.end() - len(quote[1])
+
+
+def _value_at(tokens: list[re.Match], at: int) -> int:
+    """The place of the value after the ``:`` or ``=`` at a place, past a type as in ``name: str = value``."""
+    if tokens[at][0] == ":":
+        for i in range(at + 1, min(at + 12, len(tokens))):
+            if tokens[i][0] == "=" and i > at + 1:
+                return i + 1
+            if tokens[i].lastgroup != "name" and tokens[i][0] not in TYPE_SIGNS:
+                break
+    return at + 1
+
+
+def _assignments(text: str) -> Iterator[tuple[int, str, list[tuple[int, int]] | str]]:
+    """(place, name, value) of everything assigned in a text; a value is the spans of its literals or another name."""
+    for m in SETTING.finditer(text):
+        reference = IDENTIFIER.fullmatch(m["bare"])
+        yield m.start("name"), m["name"], m["bare"] if reference else [m.span("bare")]
+    for m in BLOCK.finditer(text):
+        start, end = m.span("block")
+        block = text[start:end]
+        yield m.start("name"), m["name"], [(start + len(block) - len(block.lstrip()), start + len(block.rstrip()))]
+    tokens = list(TOKEN.finditer(text))
+    for i, sign in enumerate(tokens):
+        if sign.lastgroup != "assign" or i == 0:
+            continue
+        key = tokens[i - 2] if tokens[i - 1][0] == "]" and i > 1 else tokens[i - 1]
+        if key.lastgroup not in ("name", "string"):
+            continue
+        name = text[slice(*_string(key))] if key.lastgroup == "string" else key[0]
+        at, parts = _value_at(tokens, i), []
+        while at < len(tokens) and tokens[at].lastgroup == "string":
+            parts.append(_string(tokens[at]))
+            at += 2 if at + 1 < len(tokens) and tokens[at + 1][0] == "+" else 1
+        if parts:
+            yield key.start(), name, parts
+        elif at < len(tokens) and tokens[at].lastgroup == "name" and (at + 1 == len(tokens) or tokens[at + 1][0] not in ("(", ".", "[")):
+            yield key.start(), name, tokens[at][0].strip("${}")
+
+
 def assigned_secrets(text: str) -> set[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names.
 
-    Each name keeps the literal assigned to it last, so a later ``token = NAME``
-    scores that literal by the name ``token``.
+    Each name keeps the literal assigned to it last, so a later ``token = NAME`` scores
+    that literal by the name ``token``. Joined strings are one literal, from the first to the
+    last. Calls and other expressions have no literal; a value without quotes counts only
+    where a line holds nothing but its name and itself.
     """
     found: set[tuple[int, int]] = set()
-    if "=" not in text and ":" not in text:
+    if ("=" not in text and ":" not in text) or not MAY_NAME.search(text):
         return found
-    constants: dict[str, tuple[int, int]] = {}
-    for pair in PAIR.finditer(text):
-        kind = pair.lastgroup
-        start, end = pair.span(kind)
-        if (named := REFERENCE.fullmatch(pair[kind])) and (kind == "bare" or pair[kind][0] == "$"):
-            # An unknown bare word is itself the value; an unknown $NAME has its value elsewhere.
-            start, end = constants.get(named[1], (start, end) if pair[kind][0] != "$" else (start, start))
-        constants[pair["name"]] = (start, end)
-        if is_secret(pair["name"], text[start:end]):
-            found.add((start, end))
+    constants: dict[str, list[tuple[int, int]]] = {}
+    for _, name, value in sorted(_assignments(text), key=lambda a: a[0]):
+        spans = constants.get(value, []) if isinstance(value, str) else value
+        if len(spans) == 1 and (named := REFERENCE.fullmatch(text[slice(*spans[0])])):
+            spans = constants.get(named[1], [])
+        constants[name] = spans
+        if spans and is_secret(name, "".join(text[start:end] for start, end in spans)):
+            found.add((spans[0][0], spans[-1][1]))
     return found
 
 
