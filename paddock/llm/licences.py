@@ -50,6 +50,44 @@ NOTICES = {
     "cc-by-nc": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "public-domain": ["This work is dedicated to the public domain under CC0 1.0", "This is free and unencumbered software released into the public domain"],
 }
+# Short names under which licences are granted, and their identifiers in source files.
+SHORT_NAMES = {
+    "mit": ["MIT License"],
+    "apache": ["Apache License", "Apache License 2.0", "Apache 2.0 license"],
+    "bsd": ["BSD license", "BSD 3-Clause License", "BSD 2-Clause License"],
+    "gpl": ["GPL", "GNU GPL", "GNU General Public License"],
+    "lgpl": ["LGPL", "GNU LGPL", "GNU Lesser General Public License"],
+    "agpl": ["AGPL", "GNU AGPL", "GNU Affero General Public License"],
+    "mpl": ["MPL", "Mozilla Public License"],
+}
+IDENTIFIERS = {
+    "mit": ["MIT"],
+    "apache": ["Apache-2.0"],
+    "bsd": ["BSD-2-Clause", "BSD-3-Clause"],
+    "gpl": ["GPL-2.0", "GPL-3.0"],
+    "lgpl": ["LGPL-2.1", "LGPL-3.0"],
+    "agpl": ["AGPL-3.0"],
+    "mpl": ["MPL-2.0"],
+    "cc-by": ["CC-BY-4.0"],
+    "cc-by-sa": ["CC-BY-SA-4.0"],
+    "cc-by-nc": ["CC-BY-NC-4.0"],
+    "public-domain": ["CC0-1.0", "Unlicense"],
+}
+# A grant by short name counts wherever all of it stands.
+GRANTS = {
+    family: [f"SPDX-License-Identifier: {i}" for i in ids] + [f"{verb} under the {name}" for verb in ("Licensed", "Released", "Distributed") for name in SHORT_NAMES.get(family, [])]
+    for family, ids in IDENTIFIERS.items()
+}
+# A licence's title counts only as a line of its own: elsewhere it may be a mere mention.
+TITLES = {
+    "mit": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "apache": ["Apache License", "Apache License, Version 2.0"],
+    "bsd": ["BSD 2-Clause License", "BSD 3-Clause License"],
+    "gpl": ["GNU General Public License"],
+    "lgpl": ["GNU Lesser General Public License"],
+    "agpl": ["GNU Affero General Public License"],
+    "mpl": ["Mozilla Public License", "Mozilla Public License Version 2.0"],
+}
 # Sentences that speak of licences without granting a known one.
 OTHER = [
     "See the license file for more information about the terms of use",
@@ -59,6 +97,8 @@ OTHER = [
     "The general public is free to use the library during the opening hours",
     "This version of the software is distributed with the source code of the program",
     "The public license of the station was released under the new law",
+    "SPDX-License-Identifier: LicenseRef-Proprietary",
+    "Distributed under the old name until the end of the year",
 ]
 UNKNOWN = "unknown"
 FAMILIES = (UNKNOWN, *NOTICES)
@@ -92,7 +132,7 @@ class LicenceModel:
     intercepts: list[float]
     slope: float
     offset: float
-    sizes: list[tuple[str, int]]  # family and number of pairs of each notice
+    sizes: list[tuple[str, int, str]]  # family, number of pairs and kind (notice, grant or title) of each notice
 
 
 def _sentences(spark: SparkSession, rows: list[tuple[str, str, int]]) -> DataFrame:
@@ -106,8 +146,9 @@ def fit_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Li
     even ones calibrate it."""
     spark = docs.sparkSession
     shared_dir(spark)
-    listed = [(f, s) for f, sentences in NOTICES.items() for s in sentences]
-    notices = _sentences(spark, [(f, s, n) for n, (f, s) in enumerate(listed)])
+    kinds = {"notice": NOTICES, "grant": GRANTS, "title": TITLES}
+    listed = [(f, s, kind) for kind, table in kinds.items() for f, sentences in table.items() for s in sentences]
+    notices = _sentences(spark, [(f, s, n) for n, (f, s, _) in enumerate(listed)])
     by_notice = notices.select("family", "notice", F.explode(F.array_compact(F.array_distinct(word_pairs(F.col("text"))))).alias("pair")).checkpoint()
     found = {r.pair: r.notices for r in by_notice.groupBy("pair").agg(F.collect_list("notice").alias("notices")).collect()}
     known = sorted(found)
@@ -123,7 +164,9 @@ def fit_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Li
     examples = examples.select("family", F.array_join(kept, " ").alias("text"), "variant")
     examples = examples.unionByName(ordinary.select(F.lit(UNKNOWN).alias("family"), "text", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("variant")))
     label = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1
-    rows = examples.select(label.cast("double").alias("label"), F.array_compact(word_pairs(F.col("text"))).alias("pairs"), "variant").checkpoint()
+    rows = examples.select(label.cast("double").alias("label"), F.array_compact(word_pairs(F.col("text"))).alias("pairs"), "variant")
+    # A short notice that lacks words may have nothing left to learn its family from.
+    rows = rows.where((F.col("label") == 0) | F.arrays_overlap("pairs", F.array(*map(F.lit, known)))).checkpoint()
     vectors = CountVectorizerModel.from_vocabulary(known, inputCol="pairs", outputCol="features")
     vectors.setBinary(True)
     ready = vectors.transform(rows)
@@ -141,12 +184,13 @@ def fit_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Li
         model.interceptVector.toArray().tolist(),
         float(calibrated.coefficients[0]),
         float(calibrated.intercept),
-        [(f, counts[n]) for n, (f, _) in enumerate(listed)],
+        [(f, counts[n], kind) for n, (f, _, kind) in enumerate(listed)],
     )
 
 
 def _spans(docs: DataFrame, known: list[str], least: int, key: str, text: str) -> DataFrame:
-    """(key, first, last, hits): lines, alone and joined with those after them, that hold at least ``least`` known pairs.
+    """(key, first, last, alone, hits): lines, alone and joined with those after them, that hold at least ``least``
+    known pairs, and single lines of known pairs only, for which ``alone`` is the number of pairs.
 
     Lines are joined up to the next one without words, and as long as those between the
     first and the last have no more words than the longest notice.
@@ -169,7 +213,9 @@ def _spans(docs: DataFrame, known: list[str], least: int, key: str, text: str) -
     lines = words.select("key", F.transform("words", marked).alias("lines"))
     reach = lambda i: F.slice("lines", i + 1, LONGEST + 2)
     begins = lambda i: F.size(F.get("lines", i)["own"]) + F.size(F.get("lines", i)["across"]) > 0
-    starts = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.when(begins(i), F.size(hits(reach(i))) >= least).otherwise(False))
+    only_known = lambda line: (line["n"] > 1) & (F.size(line["own"]) >= line["n"] - 1)
+    enough = lambda i: only_known(F.get("lines", i)) | (F.size(hits(reach(i))) >= least)
+    starts = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.when(begins(i), enough(i)).otherwise(False))
     starts = F.transform(starts, lambda i: F.struct(i.alias("first"), reach(i).alias("lines")))
     # Stored, as a filter on the exploded rows would otherwise work out every line anew for each line.
     starts = lines.select("key", starts.alias("starts")).checkpoint().select("key", F.inline("starts"))
@@ -180,8 +226,11 @@ def _spans(docs: DataFrame, known: list[str], least: int, key: str, text: str) -
 
     ends = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), joins)
     joined = starts.select("key", "first", "lines", F.explode(ends).alias("more"))
-    found = joined.select("key", "first", (F.col("first") + F.col("more")).alias("last"), hits(F.slice("lines", F.lit(1), F.col("more") + 1)).alias("hits"))
-    return found.where(F.size("hits") >= least)
+    alone = F.when((F.col("more") == 0) & only_known(F.get("lines", F.lit(0))), F.get("lines", F.lit(0))["n"] - 1).otherwise(0)
+    found = joined.select(
+        "key", "first", (F.col("first") + F.col("more")).alias("last"), alone.alias("alone"), hits(F.slice("lines", F.lit(1), F.col("more") + 1)).alias("hits")
+    )
+    return found.where((F.size("hits") >= least) | (F.col("alone") > 0))
 
 
 def _apart(spans: DataFrame) -> DataFrame:
@@ -202,22 +251,31 @@ def licence_notices(docs: DataFrame, model: LicenceModel, key: str = "doc_id", t
     A paragraph is a line, numbered from 0, or several that a notice is wrapped over, with
     the number of the first. It counts if the classifier prefers its family
     to all others and to the unknown class with MIN_PROBABILITY, and if it has MIN_SHARE of
-    the word pairs of one of the family's notices. Null and empty texts grant nothing,
+    the word pairs of one of the family's notices, all those of a short grant such as an
+    SPDX line, or is a licence's title and nothing else. Null and empty texts grant nothing,
     repeated rows count once, and an empty table gives no rows.
     """
-    # A confirmed paragraph has at least this many known pairs.
-    least = min(math.ceil(MIN_SHARE * size) for _, size in model.sizes)
-    pairs = _spans(docs, model.known, least, key, text).select("key", "first", "last", F.explode("hits").alias("pair")).distinct()
+    # A confirmed paragraph that is no title has at least this many known pairs.
+    least = min(math.ceil(MIN_SHARE * size) if kind == "notice" else size for _, size, kind in model.sizes if kind != "title")
+    span = ["key", "first", "last", "alone"]
+
+    def share(n: int, size: int, kind: str) -> Column:
+        found = F.col(f"n{n}")
+        if kind == "notice":
+            return found / size
+        return F.when((found == size) & (F.lit(kind == "grant") | (F.col("alone") == size)), 1.0).otherwise(0.0)
+
+    pairs = _spans(docs, model.known, least, key, text).select(*span, F.explode("hits").alias("pair")).distinct()
     scores = [F.sum(F.get("weights", F.lit(k))).alias(f"w{k}") for k in range(len(FAMILIES))]
     shared = [F.count_if(F.array_contains("notices", n)).alias(f"n{n}") for n in range(len(model.sizes))]
-    sums = pairs.join(F.broadcast(model.pairs), "pair").groupBy("key", "first", "last").agg(*scores, *shared)
+    sums = pairs.join(F.broadcast(model.pairs), "pair").groupBy(*span).agg(*scores, *shared)
     ranked = F.array_max(
         F.array(
             *[
                 F.struct(
                     (F.col(f"w{k}") + model.intercepts[k]).alias("score"),
                     F.lit(family).alias("family"),
-                    F.greatest(F.lit(0.0), *[F.col(f"n{n}") / size for n, (f, size) in enumerate(model.sizes) if f == family]).alias("share"),
+                    F.greatest(F.lit(0.0), *[share(n, size, kind) for n, (f, size, kind) in enumerate(model.sizes) if f == family]).alias("share"),
                 )
                 for k, family in enumerate(FAMILIES)
                 if k

@@ -47,6 +47,31 @@ def test_notices_wrapped_over_lines(spark):
     assert [f for k, _, f in got if k == 6] == ["agpl"]
 
 
+def test_short_grants_titles_and_mentions(spark):
+    granted = {
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "gpl",
+        "SPDX-License-Identifier: Apache-2.0": "apache",
+        "The tools are licensed under the GPL.": "gpl",
+        "Released under the Apache License 2.0": "apache",
+        "Distributed under the BSD license": "bsd",
+        "MIT License": "mit",
+        "                    GNU GENERAL PUBLIC LICENSE": "gpl",
+        "GNU Lesser General Public License": "lgpl",
+    }
+    mentions = [
+        "SPDX-License-Identifier: Zlib",
+        "Many people prefer the MIT License to longer ones.",
+        "The GNU General Public License was first published in 1989.",
+        "The book was released under the name of the author's mother.",
+        "under the",
+    ]
+    texts = [*granted, *mentions]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {texts[r.doc_id]: r.family for r in licences.licence_notices(docs, licences.fit_licences(docs)).collect()}
+    assert got == granted
+
+
 def test_notices_in_sample_documents(spark):
     patterns = {"mit": "MIT License", "apache": "Apache License, V", "cc-by-nc": "CC BY-NC 4", "gpl": "GNU General Public License, v"}
     want = set()
