@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.dedup import one_per_key
@@ -40,12 +40,32 @@ def championship_table(results: DataFrame, sprints: DataFrame, races: DataFrame)
     return season.select("race_year", "driver_id", "race_points", "sprint_points", "total_points", "wins", F.rank().over(order).alias("rank"))
 
 
+def blocks_of(first: Column, last: Column) -> Column:
+    """The numbers ``first`` to ``last`` as an array of (level, block) that cover each of them once.
+
+    Block b of level k holds the numbers from b * 2^k up to, not including, (b + 1) * 2^k. A run of n
+    numbers needs at most about 2 * log2(n) blocks.
+    """
+
+    def at_level(k: Column) -> Column:
+        size = F.pow(F.lit(2.0), k)
+        start, end = F.ceil(first / size), F.floor((last + 1) / size)
+        # What the next level cannot cover: a block with an odd number at the start, and an even one at the end.
+        ends = [F.when((start < end) & (start % 2 == 1), start), F.when((start < end) & (end % 2 == 1), end - 1)]
+        return F.array(*(F.struct(k.cast("int").alias("level"), block.alias("block")) for block in ends))
+
+    both_ends = F.transform(F.sequence(F.lit(0), F.floor(F.log2(last - first + 1)).cast("int") + 1), at_level)
+    return F.filter(F.flatten(both_ends), lambda b: b["block"].isNotNull())
+
+
 def championship_decider(progression: DataFrame, wins: DataFrame) -> DataFrame:
     """The first race of each season after which the leader could not be caught.
 
     ``progression`` has the running points of every driver after each race entered, and
-    ``wins`` a driver's wins per season. A score holds until the driver's next race, so it
-    is repeated for the races between; the two best per race then are two aggregates.
+    ``wins`` a driver's wins per season. A score holds until the driver's next race. It is
+    noted for blocks of races and not for every race between, so that rows grow with the
+    entries and not with races times drivers. The two best after a race are among the two
+    best of the blocks that hold it.
     """
     shared_dir(progression.sparkSession)
     progression = progression.checkpoint()
@@ -57,35 +77,38 @@ def championship_decider(progression: DataFrame, wins: DataFrame) -> DataFrame:
     )
     seasons = races.groupBy("race_year").agg(F.max("n").alias("races"), F.greatest(F.max("most"), F.lit(0.0)).alias("max_points"))
     career = Window.partitionBy("race_year", "driver_id").orderBy("n")
-    held = (
+    # Of drivers level on points, the one with more wins; this only matters after the last race.
+    standing = F.struct("cumulative_points", F.coalesce("wins", F.lit(0)).alias("wins"), "driver_id").alias("standing")
+    scores = (
         progression.join(races.select("race_id", "n"), "race_id")
         .join(seasons, "race_year")
         .withColumn("until", F.coalesce(F.lead("n").over(career) - 1, F.col("races")))
-        .select("race_year", "driver_id", F.col("cumulative_points").alias("score"), F.explode(F.sequence("n", "until")).alias("n"))
-    )
-    drivers = progression.groupBy("race_year").agg(F.count_distinct("driver_id").alias("drivers"))
-    # Of drivers level on points, the one with more wins; this only matters after the last race.
-    ranked = held.join(wins, ["race_year", "driver_id"], "left").withColumn("standing", F.struct("score", F.coalesce("wins", F.lit(0)).alias("wins")))
-    best = ranked.groupBy("race_year", "n").agg(
-        F.max("standing").alias("best"), F.max_by("driver_id", "standing").alias("driver_id"), F.count(F.lit(1)).alias("entered")
+        .join(wins, ["race_year", "driver_id"], "left")
+        .select("race_year", standing, F.inline(blocks_of(F.col("n"), F.col("until"))))
     )
-    others = ranked.join(best.select("race_year", "n", F.col("driver_id").alias("leader")), ["race_year", "n"]).where("driver_id <> leader")
-    second = others.groupBy("race_year", "n").agg(F.max("standing").alias("second"))
+    best_first = Window.partitionBy("race_year", "level", "block").orderBy(F.col("standing").desc())
+    best = scores.withColumn("place", F.row_number().over(best_first)).where("place <= 2").drop("place")
+    levels = F.explode(F.sequence(F.lit(0), F.floor(F.log2("races")).cast("int") + 1)).alias("level")
+    holding = races.join(seasons, "race_year").select("race_year", "n", levels).withColumn("block", F.floor(F.col("n") / F.pow(F.lit(2.0), "level")))
+    order = F.sort_array(F.collect_list("standing"), asc=False)  # two for each level at most
+    leaders = holding.join(best, ["race_year", "level", "block"]).groupBy("race_year", "n").agg(order.alias("order"))
+    two = leaders.select("race_year", "n", F.get("order", F.lit(0)).alias("best"), F.get("order", F.lit(1)).alias("second"))
     # Drivers who come in later have 0 so far.
-    unseen = F.when(F.col("entered") < F.col("drivers"), F.lit(0.0))
-    lead = F.col("best.score") - F.coalesce(F.greatest("second.score", unseen), F.lit(0.0))
+    debuts = progression.join(races.select("race_id", "n"), "race_id").groupBy("race_year", "driver_id").agg(F.min("n").alias("n"))
+    complete = debuts.groupBy("race_year").agg(F.max("n").alias("complete"))
+    unseen = F.when(F.col("n") < F.col("complete"), F.lit(0.0))
+    lead = F.col("best.cumulative_points") - F.coalesce(F.greatest("second.cumulative_points", unseen), F.lit(0.0))
     after = (
-        best.join(second, ["race_year", "n"], "left")
-        .join(drivers, "race_year")
+        two.join(complete, "race_year")
         .join(seasons, "race_year")
         .withColumn("lead", lead)
         .withColumn("races_left", (F.col("races") - F.col("n")).cast("bigint"))
     )
     decided = F.col("lead") > F.col("races_left") * F.col("max_points")
-    level = (F.col("second") == F.col("best")) & ~decided
+    level = (F.col("second.cumulative_points") == F.col("best.cumulative_points")) & (F.col("second.wins") == F.col("best.wins")) & ~decided
     first = after.where(decided | (F.col("races_left") == 0)).groupBy("race_year").agg(
         F.min_by(
-            F.struct("n", F.when(~F.coalesce(level, F.lit(False)), F.col("driver_id")).alias("driver_id"), F.col("best.score").alias("points"), "lead", "races_left"),
+            F.struct("n", F.when(~F.coalesce(level, F.lit(False)), F.col("best.driver_id")).alias("driver_id"), F.col("best.cumulative_points").alias("points"), "lead", "races_left"),
             "n",
         ).alias("d")
     )
