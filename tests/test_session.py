@@ -22,3 +22,16 @@ def test_load_time_is_utc():
     other = dt.datetime(2026, 5, 1, 14, 0, 0, tzinfo=dt.timezone(dt.timedelta(hours=2)))
     assert load_time(other) == naive.replace(tzinfo=dt.timezone.utc)
     assert load_time().tzinfo == dt.timezone.utc
+
+
+def test_few_tasks_list_many_partition_folders(spark):
+    tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.unset(tasks)
+    try:
+        shared_dir(spark)
+        assert int(spark.conf.get(tasks)) == max(32, 4 * spark.sparkContext.defaultParallelism)
+        spark.conf.set(tasks, "7")
+        shared_dir(spark)
+        assert spark.conf.get(tasks) == "7"
+    finally:
+        spark.conf.unset(tasks)
