@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.dedup import one_per_key
+from paddock.operators.dedup import one_per_key, one_per_key_together
 from paddock.sources.feeds import processed
 
 LAP_KEY = ["race_id", "driver_id", "lap"]
@@ -91,21 +91,27 @@ def lap_gaps_to_leader(lap_times: DataFrame) -> DataFrame:
     )
 
 
-def safety_car_periods(lap_times: DataFrame, factor: float = 1.25) -> DataFrame:
-    """Runs of laps on which the field's median time was at least ``factor`` times the race's median.
+def laps_in_periods(lap_times: DataFrame, factor: float = 1.25) -> DataFrame:
+    """(race_id, lap, driver_id, milliseconds, run) of laps on which the field's median time was at least
+    ``factor`` times the race's median. Consecutive lap numbers share a ``run``.
 
-    Exact medians come from counts per distinct lap time, so no lap rows of a race are
-    gathered; the runs are found among its lap numbers alone.
+    Lap rows are shuffled once, by race and lap number. Exact medians come from counts per
+    distinct lap time, so no lap rows of a race are gathered; the runs are found among its lap
+    numbers alone.
     """
-    laps = distinct_laps(lap_times.select(*LAP_KEY, "milliseconds"))
+    laps = one_per_key_together(lap_times.select(*LAP_KEY, "milliseconds"), LAP_KEY, ["race_id", "lap"])
     race = laps.groupBy("race_id").agg(F.median("milliseconds").alias("race_ms"))
     field = laps.groupBy("race_id", "lap").agg(F.median("milliseconds").alias("lap_ms"))
     slow = field.join(race, "race_id").where(F.col("lap_ms") >= F.col("race_ms") * factor)
     # Lap number and place in line grow alike along a run.
     run = F.col("lap") - F.row_number().over(Window.partitionBy("race_id").orderBy("lap"))
-    period = slow.select("race_id", "lap", run.alias("run"))
+    return laps.join(slow.select("race_id", "lap", run.alias("run")), ["race_id", "lap"])
+
+
+def safety_car_periods(lap_times: DataFrame, factor: float = 1.25) -> DataFrame:
+    """Runs of laps on which the field's median time was at least ``factor`` times the race's median."""
     return (
-        laps.join(period, ["race_id", "lap"])
+        laps_in_periods(lap_times, factor)
         .groupBy("race_id", "run")
         .agg(
             F.min("lap").alias("first_lap"),

@@ -71,3 +71,9 @@ def test_lap_aggregates_never_cluster_by_race_alone(spark):
         assert keys
         for k in keys:
             assert not re.fullmatch(r"race_id#\d+, \d+", k.strip()), k
+
+
+@pytest.mark.parametrize("job", [laps.run_safety_car_periods])
+def test_laps_are_not_shuffled_only_to_drop_copies(spark, job):
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan_of(job(spark, sf_dir("0.001"))))
+    assert keys and not [k for k in keys if re.match(r"race_id#\d+L, driver_id#\d+L, lap#", k)]
