@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.plans.laps import CAR, LAP_KEY, distinct_laps, safety_car_periods
+from paddock.operators.dedup import one_per_key_together
+from paddock.plans.laps import CAR, LAP_KEY, laps_in_periods
 from paddock.sources.feeds import processed
 
 # A race whose laps and tyre ages move together more closely than this tells nothing apart.
@@ -17,17 +18,19 @@ def laps_with_tyre_age(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
 
     ``fitted`` is the lap of the driver's last earlier stop, 0 before the first, so a lap's
     tyre age is ``lap - fitted``. Laps with a stop and laps behind a safety car are left out.
-    A stop counts even if the lap it was made on has no time.
+    A stop counts even if the lap it was made on has no time. Laps, stops and the laps that
+    cars ran behind a safety car meet in one shuffle, which leaves a car's rows together.
     """
-    laps = distinct_laps(lap_times.select(*LAP_KEY, "milliseconds"))
-    stops = pit_stops.select(*LAP_KEY).distinct().withColumn("stopped", F.col("lap"))
+    laps = lap_times.select(*LAP_KEY, "milliseconds")
+    stops = pit_stops.select(*LAP_KEY, F.lit(True).alias("stopped"))
+    slow = laps_in_periods(lap_times).select(*LAP_KEY, F.lit(True).alias("slow"))
+    marks = laps.unionByName(stops, allowMissingColumns=True).unionByName(slow, allowMissingColumns=True)
+    seen = one_per_key_together(marks, [*LAP_KEY, "stopped", "slow"], CAR)
+    facts = seen.groupBy(*LAP_KEY).agg(*(F.max(c).alias(c) for c in ("milliseconds", "stopped", "slow")))
     earlier = Window.partitionBy(*CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
-    fitted = F.coalesce(F.max("stopped").over(earlier), F.lit(0))
-    aged = laps.join(stops, LAP_KEY, "full").withColumn("fitted", fitted)
-    used = aged.where(F.col("milliseconds").isNotNull() & F.col("stopped").isNull() & (F.col("lap") - F.col("fitted") > 1))
-    periods = safety_car_periods(lap_times)
-    slow = periods.select("race_id", F.explode(F.sequence("first_lap", "last_lap")).alias("lap"))
-    return used.join(slow, ["race_id", "lap"], "left_anti").select(*LAP_KEY, "milliseconds", "fitted")
+    fitted = F.coalesce(F.max(F.when(F.col("stopped"), F.col("lap"))).over(earlier), F.lit(0))
+    used = F.col("milliseconds").isNotNull() & F.col("stopped").isNull() & F.col("slow").isNull() & (F.col("lap") - F.col("fitted") > 1)
+    return facts.withColumn("fitted", fitted).where(used).select(*LAP_KEY, "milliseconds", "fitted")
 
 
 def tyre_wear(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
