@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.dedup import one_per_key
+from paddock.operators.dedup import one_per_key, one_per_key_together
 from paddock.operators.intervals import join_intervals
 from paddock.operators.latest_other import latest_other
-from paddock.plans.laps import CAR, LAP_KEY, crossings, distinct_laps
+from paddock.plans.laps import CAR, LAP_KEY, crossings
+from paddock.session import shared_dir
 from paddock.sources.feeds import processed
 
 
@@ -49,17 +50,32 @@ def pit_lane_meetings(pit_stops: DataFrame) -> DataFrame:
     return met.select(*CAR, "stop", "other_driver_id", "other_stop", (F.col("until") - F.col("entered")).alias("shared_ms"))
 
 
+def places_around_stops(places: DataFrame, stops: DataFrame, max_laps: int) -> DataFrame:
+    """(race_id, driver_id, lap, position, ahead) from the lap before each of a car's stops to ``max_laps`` + 1
+    laps after it. ``ahead`` lists the drivers one position further up on that lap.
+
+    All laps are shuffled once, by race and lap number; what is kept grows with the stops.
+    """
+    around = F.explode(F.sequence(F.col("stop_lap") - 1, F.col("stop_lap") + max_laps + 1)).alias("lap")
+    wanted = stops.select(*CAR, around).withColumn("wanted", F.lit(True))
+    marks = places.where("position IS NOT NULL").unionByName(wanted, allowMissingColumns=True)
+    laps = one_per_key_together(marks, [*LAP_KEY, "wanted"], ["race_id", "lap"])
+    cars = laps.groupBy(*LAP_KEY).agg(F.max("position").alias("position"), F.max("wanted").alias("wanted")).where("position IS NOT NULL")
+    next_up = Window.partitionBy("race_id", "lap").orderBy("position").rangeBetween(-1, -1)
+    kept = cars.withColumn("ahead", F.collect_list("driver_id").over(next_up)).where("wanted").drop("wanted")
+    shared_dir(places.sparkSession)
+    return kept.checkpoint()
+
+
 def undercuts(lap_times: DataFrame, pit_stops: DataFrame, max_laps: int = 5) -> DataFrame:
     """Stops made before the rival directly ahead, who stops one to ``max_laps`` laps later.
 
     ``worked`` tells whether the driver is ahead of the rival on the lap after the rival's
     stop; null if either has no position there.
     """
-    place = distinct_laps(lap_times.select(*LAP_KEY, "position")).where("position IS NOT NULL")
     stops = pit_stops.select(*CAR, F.col("lap").alias("stop_lap")).distinct()
-    before = place.select(*CAR, (F.col("lap") + 1).alias("stop_lap"), (F.col("position") - 1).alias("ahead"))
-    ahead = place.select("race_id", F.col("driver_id").alias("rival_id"), (F.col("lap") + 1).alias("stop_lap"), F.col("position").alias("ahead"))
-    hunting = stops.join(before, [*CAR, "stop_lap"]).join(ahead, ["race_id", "stop_lap", "ahead"]).drop("ahead")
+    place = places_around_stops(lap_times.select(*LAP_KEY, "position"), stops, max_laps)
+    hunting = place.select(*CAR, (F.col("lap") + 1).alias("stop_lap"), F.explode("ahead").alias("rival_id")).join(stops, [*CAR, "stop_lap"])
     answers = stops.select("race_id", F.col("driver_id").alias("rival_id"), F.col("stop_lap").alias("answer"))
     near = (F.col("answer") >= F.col("stop_lap")) & (F.col("answer") <= F.col("stop_lap") + max_laps)
     attempt = [*CAR, "stop_lap", "rival_id"]

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from paddock.plans import careers, dominance, laps, pits, qualifying, quality, race_results, rescoring, standings, tyres
+from paddock.plans import careers, dominance, laps, pits, qualifying, quality, race_results, rescoring, standings, traffic, tyres
 from paddock.sinks.files import sink_parquet_partitioned
 from tests.conftest import sf_dir
 
@@ -73,7 +73,7 @@ def test_lap_aggregates_never_cluster_by_race_alone(spark):
             assert not re.fullmatch(r"race_id#\d+, \d+", k.strip()), k
 
 
-@pytest.mark.parametrize("job", [laps.run_safety_car_periods, tyres.run_tyre_wear])
+@pytest.mark.parametrize("job", [laps.run_safety_car_periods, tyres.run_tyre_wear, traffic.run_undercuts])
 def test_laps_are_not_shuffled_only_to_drop_copies(spark, job):
     keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan_of(job(spark, sf_dir("0.001"))))
     assert keys and not [k for k in keys if re.match(r"race_id#\d+L, driver_id#\d+L, lap#", k)]
