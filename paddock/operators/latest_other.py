@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -37,8 +38,36 @@ class _Latest:
         items[who] = max(item, items.get(who, item))
         self.waiting = [(self.moment, w, items[w]) for w in sorted(items)[:2]]
 
-    def other(self, who: int) -> tuple:
-        return next((b for b in self.best if b[1] != who), (None, None, None))
+
+def _look_back(state: _Latest, rows: np.ndarray) -> tuple[_Latest, np.ndarray, np.ndarray]:
+    """The state after a batch, and for each of its rows the other's (time, who, item) and whether there is one.
+
+    ``rows`` has the columns group, time, who and item. Sorted so that the row that counts
+    first stands last in its moment, the last row before a moment is the answer or, if it has
+    the same owner, the one before its owner's run of rows.
+    """
+    known = [(state.group, *r) for r in (*state.best, *state.waiting)]
+    both = np.concatenate([np.array(known, np.int64).reshape(-1, 4), rows])
+    order = np.lexsort((both[:, 3], -both[:, 2], both[:, 1], both[:, 0]))
+    g, t, w, _ = both[order].T
+    at = np.arange(len(g))
+
+    def first(new: np.ndarray) -> np.ndarray:
+        return np.maximum.accumulate(np.where(np.concatenate([[True], new]), at, 0))
+
+    new_group = g[1:] != g[:-1]
+    begin, moment, run = first(new_group), first(new_group | (t[1:] != t[:-1])), first(new_group | (w[1:] != w[:-1]))
+    last = moment - 1
+    second = run[last] - 1
+    found = np.where((last >= begin) & (w[last] == w), second, last)
+    place = np.empty_like(at)
+    place[order] = at
+    mine = place[len(known) :]
+    after = _Latest()
+    for i in [i for i in (second[-1], last[-1]) if last[-1] >= begin[-1] and i >= begin[-1]] + list(range(moment[-1], len(g))):
+        after.move_to(int(g[i]), int(t[i]))
+        after.add(int(w[i]), int(both[order[i], 3]))
+    return after, both[order[found[mine]], 1:], found[mine] >= begin[mine]
 
 
 def latest_other(rows: DataFrame, group: str, time: str, who: str, item: str) -> DataFrame:
@@ -50,12 +79,13 @@ def latest_other(rows: DataFrame, group: str, time: str, who: str, item: str) ->
     before is handed from one partition to the next, so a group can be of any size.
     """
 
+    columns = [group, time, who, item]
+
     def summary(batches: Iterator[pd.DataFrame]) -> _Latest:
         state = _Latest()
         for b in batches:
-            for g, t, w, i in zip(b[group].tolist(), b[time].tolist(), b[who].tolist(), b[item].tolist()):
-                state.move_to(g, t)
-                state.add(w, i)
+            if len(b):
+                state, _, _ = _look_back(state, b[columns].to_numpy(np.int64))
         state.settle()
         return state
 
@@ -69,13 +99,10 @@ def latest_other(rows: DataFrame, group: str, time: str, who: str, item: str) ->
     def walk(before: _Latest | None, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = before or _Latest()
         for b in batches:
-            found = []
-            for g, t, w, i in zip(b[group].tolist(), b[time].tolist(), b[who].tolist(), b[item].tolist()):
-                state.move_to(g, t)
-                found.append(state.other(w))
-                state.add(w, i)
-            others = pd.DataFrame(found, columns=["other_time", "other_who", "other_item"], dtype="Int64")
-            yield pd.concat([b.reset_index(drop=True), others], axis=1)
+            if len(b):
+                state, found, there = _look_back(state, b[columns].to_numpy(np.int64))
+                others = {f"other_{c}": pd.arrays.IntegerArray(found[:, i].copy(), ~there) for i, c in enumerate(("time", "who", "item"))}
+                yield b.assign(**others)
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
     return scan_sorted(rows, [group, time], summary, merge, walk, f"{kinds}, other_time long, other_who long, other_item long")

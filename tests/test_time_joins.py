@@ -3,10 +3,11 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from paddock.operators.intervals import join_intervals
-from paddock.operators.latest_other import latest_other
+from paddock.operators.latest_other import _Latest, _look_back, latest_other
 
 
 def test_points_meet_the_intervals_that_hold_them(spark):
@@ -36,3 +37,16 @@ def test_latest_row_of_another_owner(spark, owners, times):
         best = min(((-u, v, -j) for u, v, j in groups[g] if u < t and v != w), default=None)
         want.append((g, t, w, i, *((-best[0], best[1], -best[2]) if best else (None,) * 3)))
     assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("size", [1, 7, 500])
+def test_rows_are_looked_up_a_batch_at_a_time(size):
+    rng = random.Random(size)
+    rows = sorted((rng.randrange(3), rng.randrange(60), rng.randrange(3), rng.randrange(9)) for _ in range(500))
+    state, got = _Latest(), []
+    for i in range(0, len(rows), size):
+        state, found, there = _look_back(state, np.array(rows[i : i + size]))
+        got += [tuple(f) if ok else None for f, ok in zip(found.tolist(), there)]
+    for (g, t, w, _), other in zip(rows, got):
+        best = min(((-u, v, -j) for h, u, v, j in rows if h == g and u < t and v != w), default=None)
+        assert other == (best and (-best[0], best[1], -best[2]))
