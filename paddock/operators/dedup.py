@@ -14,12 +14,10 @@ def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 def one_per_key_together(df: DataFrame, keys: list[str], group: list[str]) -> DataFrame:
     """Like ``one_per_key``, with the rows of each ``group`` (some of the keys) left in one task.
 
-    Joins on the group and windows or sums within it then need no further shuffle. Copies
-    combine before the one shuffle there is. A group must fit in memory.
+    Joins on the group and windows or sums within it then need no further shuffle. Copies are
+    shuffled too, so this suits feeds in which few rows are repeated.
     """
-    others = [c for c in df.columns if c not in group]
-    grouped = df.groupBy(*group).agg(F.collect_set(F.struct(*others)).alias("_rows"))
-    return one_per_key(grouped.select(*group, F.inline("_rows")).select(*df.columns), keys)
+    return one_per_key(df.repartition(*group), keys)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], version: list[str | Column]) -> DataFrame:

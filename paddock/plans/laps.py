@@ -12,7 +12,8 @@ holds about a tenth of it, so no plan here clusters rows by race alone:
 
 Rows repeated with the same (race, driver, lap) are copies and count once. The
 copies are collapsed by an aggregate that combines map-side, so even a lap
-delivered millions of times reaches the shuffle as one row per task.
+delivered millions of times reaches the shuffle as one row per task. Safety-car
+periods shuffle copies too, to shuffle the laps only once.
 """
 
 from __future__ import annotations
