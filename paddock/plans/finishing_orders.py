@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.session import run_dir
+from paddock.sinks.catalog import run_database
 from paddock.sources.feeds import processed
 
 # The fit ends when no two drivers move apart by more than this in a step.
@@ -34,6 +35,19 @@ def _kept(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _by_driver(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` as a table in buckets by driver, so that drivers' values of every round join them without moving them."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows.repartition(parts, "driver_id").write.format("parquet").bucketBy(parts, "driver_id").saveAsTable(table)
+    return rows.sparkSession.table(table)
+
+
+def _with_drivers(rows: DataFrame, drivers: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``drivers``. These go straight to the tasks that hold the driver's rows:
+    a broadcast would bring all drivers to the driver program, in every round again."""
+    return rows.join(drivers.hint("shuffle_hash"), "driver_id")
+
+
 def _direction(chances: DataFrame, slopes: DataFrame, accuracy: float) -> DataFrame:
     """``slopes`` with a column ``step``: the Newton step, solved by conjugate gradients.
 
@@ -44,11 +58,11 @@ def _direction(chances: DataFrame, slopes: DataFrame, accuracy: float) -> DataFr
     ahead = Window.partitionBy("race_id").orderBy("position", "driver_id").rowsBetween(Window.unboundedPreceding, 0)
 
     def curved(state: DataFrame) -> DataFrame:
-        rows = chances.join(state.select("driver_id", "way"), "driver_id")
+        rows = _with_drivers(chances, state.select("driver_id", "way"))
         rows = rows.withColumn("pull", F.sum(F.col("strength") * F.col("way")).over(behind) / F.col("left") / F.col("left"))
         rows = rows.withColumn("pull", F.sum("pull").over(ahead))
         push = F.col("strength") * (F.col("way") * F.col("picks") - F.col("pull"))
-        return state.join(rows.groupBy("driver_id").agg(F.sum(push).alias("push")), "driver_id").withColumn("push", F.col("push") + F.col("way"))
+        return _with_drivers(state, rows.groupBy("driver_id").agg(F.sum(push).alias("push"))).withColumn("push", F.col("push") + F.col("way"))
 
     rest, push, way, bend = (F.col(c) for c in ("rest", "push", "way", "bend"))
     state = slopes.withColumn("step", F.lit(0.0)).withColumn("rest", F.col("slope")).withColumn("way", F.col("slope") / bend)
@@ -70,20 +84,22 @@ def order_ratings(orders: DataFrame) -> DataFrame:
     every step an improvement from any start, without trying several lengths. Each race's
     field is one window; drivers' sums combine before they are shuffled.
     """
-    orders = _kept(orders)
+    _, database = run_database(orders.sparkSession, "finishing_orders")
+    orders = _by_driver(orders, f"{database}.orders")
     behind = Window.partitionBy("race_id").orderBy(F.desc("position"), F.desc("driver_id")).rowsBetween(Window.unboundedPreceding, 0)
     ahead = Window.partitionBy("race_id").orderBy("position", "driver_id").rowsBetween(Window.unboundedPreceding, 0)
     ratings = _kept(orders.groupBy("driver_id").agg(F.count(F.lit(1)).alias("races"), F.lit(0.0).alias("rating")))
-    moved = 1.0
+    moved, steps = 1.0, 0
     while moved > TOLERANCE:
+        steps += 1
         # left: strength of those not yet placed when this driver was; picks: sum of 1 / left down to there.
-        strong = orders.join(ratings.select("driver_id", F.exp("rating").alias("strength")), "driver_id")
+        strong = _with_drivers(orders, ratings.select("driver_id", F.exp("rating").alias("strength")))
         chances = strong.withColumn("left", F.sum("strength").over(behind))
         squares: Column = F.sum(1 / F.col("left") / F.col("left")).over(ahead)
-        chances = _kept(chances.withColumn("picks", F.sum(1 / F.col("left")).over(ahead)).withColumn("squares", squares))
+        chances = _by_driver(chances.withColumn("picks", F.sum(1 / F.col("left")).over(ahead)).withColumn("squares", squares), f"{database}.chances_{steps}")
         expected = F.col("strength") * F.col("picks")
         sums = chances.groupBy("driver_id").agg(F.sum(1 - expected).alias("slope"), F.sum(expected - F.col("strength") * F.col("strength") * F.col("squares")).alias("bend"))
-        slopes = _kept(ratings.join(sums, "driver_id").withColumn("slope", F.col("slope") - F.col("rating")).withColumn("bend", F.col("bend") + 1))
+        slopes = _kept(_with_drivers(ratings, sums).withColumn("slope", F.col("slope") - F.col("rating")).withColumn("bend", F.col("bend") + 1))
         solved = _direction(chances, slopes, min(0.1, moved))
         low, high = solved.agg(F.min("step"), F.max("step")).first()
         moved = (high or 0.0) - (low or 0.0)

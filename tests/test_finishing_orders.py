@@ -48,3 +48,13 @@ def test_hand_made_orders(spark):
     # By symmetry the second driver has the opposite rating.
     assert math.log(got[2][0]) == pytest.approx(-s) and 40 / (1 + math.exp(2 * s)) == pytest.approx(s)
     assert finishing_orders.order_ratings(orders.limit(0)).count() == 0
+
+
+def test_drivers_are_not_broadcast(spark):
+    orders = spark.createDataFrame([(r, d, 1 + (r + d) % 3) for r in range(4) for d in range(3)], "race_id long, driver_id long, position int")
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "1b")  # any broadcast fails
+    try:
+        assert finishing_orders.order_ratings(orders).count() == 3
+    finally:
+        spark.conf.unset(limit)
